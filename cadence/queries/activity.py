@@ -92,3 +92,140 @@ def approx_artist_listeners(spark: SparkSession, root: str) -> DataFrame:
 def session_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of session length in seconds."""
     return activity.session_length_quantiles(_logs(spark, root))
+
+
+# Reference SQL (DuckDB dialect). Events are log lines with repeats collapsed;
+# plays are events whose page is exactly 'NextSong'; times are UTC.
+EVENTS_SQL = "SELECT DISTINCT * EXCLUDE (log_file) FROM play_logs"
+PLAYS_SQL = f"SELECT * FROM ({EVENTS_SQL}) e WHERE page = 'NextSong'"
+_LISTENER = "CASE WHEN userId <> '' THEN userId END"
+
+TOP_SONGS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY plays DESC, song, artist) AS INTEGER) AS rank,
+       song, artist, plays, listeners
+FROM (SELECT song, artist, COUNT(*) AS plays, COUNT(DISTINCT {_LISTENER}) AS listeners
+      FROM ({PLAYS_SQL}) p WHERE song IS NOT NULL AND artist IS NOT NULL GROUP BY song, artist) g
+ORDER BY plays DESC, song, artist LIMIT 10
+"""
+
+TOP_ARTISTS_BY_MONTH_SQL = f"""
+SELECT year, month, rank, artist, plays FROM (
+  SELECT year, month, artist, plays,
+         CAST(row_number() OVER (PARTITION BY year, month ORDER BY plays DESC, artist) AS INTEGER) AS rank
+  FROM (SELECT CAST(year(make_timestamp(ts * 1000)) AS INTEGER) AS year,
+               CAST(month(make_timestamp(ts * 1000)) AS INTEGER) AS month, artist, COUNT(*) AS plays
+        FROM ({PLAYS_SQL}) p WHERE artist IS NOT NULL GROUP BY 1, 2, 3) g) r
+WHERE rank <= 5
+"""
+
+DAILY_ACTIVE_USERS_SQL = f"""
+SELECT CAST(make_timestamp(ts * 1000) AS DATE) AS day,
+       COUNT(DISTINCT {_LISTENER}) AS active_users,
+       COUNT(*) FILTER (WHERE page = 'NextSong') AS plays,
+       COUNT(*) FILTER (WHERE page = 'NextSong' AND level = 'paid') AS paid_plays
+FROM ({EVENTS_SQL}) e GROUP BY 1
+"""
+
+LEVEL_PLAYS_BY_DAY_SQL = f"""
+SELECT CAST(make_timestamp(ts * 1000) AS DATE) AS day, level, COUNT(*) AS plays,
+       COUNT(DISTINCT {_LISTENER}) AS listeners
+FROM ({PLAYS_SQL}) p GROUP BY 1, 2
+"""
+
+SESSION_SUMMARY_SQL = f"""
+SELECT sessionId, max(userId) AS user_id, make_timestamp(min(ts) * 1000) AS started_at,
+       make_timestamp(max(ts) * 1000) AS ended_at, COUNT(*) AS events,
+       COUNT(*) FILTER (WHERE page = 'NextSong') AS plays,
+       coalesce(sum(length) FILTER (WHERE page = 'NextSong'), 0.0) AS listened_seconds
+FROM ({EVENTS_SQL}) e GROUP BY sessionId
+"""
+
+USER_LISTENING_PROFILE_SQL = f"""
+SELECT CAST(userId AS INTEGER) AS user_id,
+       COUNT(*) FILTER (WHERE page = 'NextSong') AS plays,
+       COUNT(DISTINCT CASE WHEN page = 'NextSong' AND song IS NOT NULL AND artist IS NOT NULL
+                      THEN (song, artist) END) AS songs,
+       COUNT(DISTINCT sessionId) AS sessions,
+       make_timestamp(min(ts) * 1000) AS first_seen, make_timestamp(max(ts) * 1000) AS last_seen,
+       arg_max(level, (ts, sessionId, itemInSession)) AS last_level
+FROM ({EVENTS_SQL}) e WHERE userId <> '' GROUP BY userId
+"""
+
+WEEKLY_RETENTION_SQL = f"""
+WITH active AS (
+  SELECT DISTINCT userId, CAST(date_trunc('week', make_timestamp(ts * 1000)) AS DATE) AS week
+  FROM ({EVENTS_SQL}) e WHERE userId <> ''),
+cohorts AS (SELECT userId, min(week) AS cohort_week FROM active GROUP BY userId),
+sizes AS (SELECT cohort_week, COUNT(*) AS cohort_size FROM cohorts GROUP BY 1)
+SELECT c.cohort_week, CAST((a.week - c.cohort_week) / 7 AS INTEGER) AS weeks_after,
+       s.cohort_size, COUNT(*) AS active_users
+FROM active a JOIN cohorts c USING (userId) JOIN sizes s USING (cohort_week)
+GROUP BY 1, 2, 3
+"""
+
+ARTIST_REACH_SQL = f"""
+SELECT artist, COUNT(*) AS plays, COUNT(DISTINCT {_LISTENER}) AS listeners,
+       COUNT(DISTINCT song) AS songs
+FROM ({PLAYS_SQL}) p WHERE artist IS NOT NULL GROUP BY artist
+"""
+
+ERROR_PAGES_BY_HOUR_SQL = f"""
+SELECT CAST(hour(make_timestamp(ts * 1000)) AS INTEGER) AS hour, COUNT(*) AS events,
+       COUNT(*) FILTER (WHERE status = 404) AS errors,
+       (COUNT(*) FILTER (WHERE status = 404)) / COUNT(*) AS error_rate
+FROM ({EVENTS_SQL}) e GROUP BY 1
+"""
+
+CANCELLED_USERS_SQL = f"""
+WITH e AS ({EVENTS_SQL}),
+c AS (SELECT userId, ts, level,
+             row_number() OVER (PARTITION BY userId ORDER BY ts, sessionId DESC, itemInSession DESC) AS rn
+      FROM e WHERE auth = 'Cancelled' AND userId <> '')
+SELECT CAST(c.userId AS INTEGER) AS user_id, make_timestamp(c.ts * 1000) AS cancelled_at, c.level,
+       (SELECT COUNT(*) FROM e p WHERE p.page = 'NextSong' AND p.userId = c.userId AND p.ts < c.ts)
+         AS plays_before
+FROM c WHERE rn = 1
+"""
+
+_ORDERED_SQL = f"""
+SELECT userId, ts, level,
+       lag(level) OVER (PARTITION BY userId ORDER BY ts, sessionId, itemInSession) AS prev,
+       row_number() OVER (PARTITION BY userId ORDER BY ts, sessionId, itemInSession) AS rn
+FROM ({EVENTS_SQL}) e WHERE userId <> ''
+"""
+
+LEVEL_CHANGES_SQL = f"""
+SELECT CAST(userId AS INTEGER) AS user_id, make_timestamp(ts * 1000) AS changed_at,
+       prev AS from_level, level AS to_level
+FROM ({_ORDERED_SQL}) o WHERE rn > 1 AND prev IS DISTINCT FROM level
+"""
+
+USER_LEVEL_HISTORY_SQL = f"""
+SELECT CAST(userId AS INTEGER) AS user_id, level, make_timestamp(ts * 1000) AS valid_from,
+       make_timestamp(lead(ts) OVER (PARTITION BY userId ORDER BY ts) * 1000) AS valid_to,
+       lead(ts) OVER (PARTITION BY userId ORDER BY ts) IS NULL AS is_current
+FROM ({_ORDERED_SQL}) o WHERE rn = 1 OR prev IS DISTINCT FROM level
+"""
+
+PLAYS_BY_STATE_SQL = f"""
+SELECT state, COUNT(*) AS plays, COUNT(DISTINCT {_LISTENER}) AS listeners
+FROM (SELECT unnest(string_split(CASE WHEN position(', ' IN location) > 0
+                                      THEN regexp_extract(location, '^.*, (.*)$', 1)
+                                      ELSE location END, '-')) AS state, userId
+      FROM ({PLAYS_SQL}) p WHERE location IS NOT NULL) s
+GROUP BY state
+"""
+
+EXACT_DAILY_LISTENERS_SQL = f"""
+SELECT CAST(make_timestamp(ts * 1000) AS DATE) AS day, COUNT(DISTINCT {_LISTENER}) AS listeners
+FROM play_logs GROUP BY 1
+"""
+
+EXACT_ARTIST_LISTENERS_SQL = f"""
+SELECT artist, COUNT(DISTINCT {_LISTENER}) AS listeners
+FROM play_logs WHERE page = 'NextSong' AND artist IS NOT NULL GROUP BY artist
+"""
+
+SESSION_LENGTHS_SQL = """
+SELECT sessionId, (max(ts) - min(ts)) / 1000.0 AS seconds FROM play_logs GROUP BY sessionId
+"""

@@ -115,3 +115,87 @@ def staged_width_violations(spark: SparkSession, root: str) -> DataFrame:
     ev = width_violations(events, fields, "staging_events")
     sg = width_violations(gated_staging_songs(spark, root), gated.STAGING_SONGS, "staging_songs")
     return ev.unionByName(sg).where(F.col("over_width_rows") > 0)
+
+
+# Reference SQL (DuckDB dialect) for the gated tables and checks.
+STAGING_EVENTS_SQL = """
+SELECT artist, auth, firstName AS firstname, gender, CAST(itemInSession AS INTEGER) AS iteminsession,
+       lastName AS lastname, CAST(round(length) AS DECIMAL(18,0)) AS length, level, location, method,
+       page, CAST(round(registration) AS DECIMAL(18,0)) AS registration,
+       CAST(sessionId AS INTEGER) AS sessionid, song, CAST(status AS INTEGER) AS status, ts,
+       userAgent AS useragent, CAST(NULLIF(userId, '') AS INTEGER) AS userid
+FROM play_logs
+"""
+
+STAGING_SONGS_SQL = """
+SELECT CAST(num_songs AS INTEGER) AS num_songs, artist_id, artist_name,
+       CAST(round(artist_latitude) AS DECIMAL(18,0)) AS artist_latitude,
+       CAST(round(artist_longitude) AS DECIMAL(18,0)) AS artist_longitude,
+       artist_location, song_id, title, CAST(round(duration) AS DECIMAL(18,0)) AS duration,
+       CAST(year AS INTEGER) AS year
+FROM song_catalog WHERE starts_with(track_file, 'song_data/')
+"""
+
+SONGPLAYS_SQL = f"""
+SELECT md5(CAST(e.sessionid AS VARCHAR) || strftime(e.start_time, '%Y-%m-%d %H:%M:%S')) AS playid,
+       e.start_time, e.userid, e.level, s.song_id AS songid, s.artist_id AS artistid, e.sessionid,
+       e.location, e.useragent AS user_agent
+FROM (SELECT *, make_timestamp((ts // 1000) * 1000000) AS start_time
+      FROM ({STAGING_EVENTS_SQL}) x WHERE page = 'NextSong') e
+LEFT JOIN ({STAGING_SONGS_SQL}) s
+  ON s.title = e.song AND s.artist_name = e.artist AND s.duration = e.length
+"""
+
+USERS_SQL = f"""
+SELECT DISTINCT userid, firstname AS first_name, lastname AS last_name, gender, level
+FROM ({STAGING_EVENTS_SQL}) e WHERE page = 'NextSong'
+"""
+
+SONGS_SQL = f"""
+SELECT DISTINCT song_id AS songid, title, artist_id AS artistid, year, duration
+FROM ({STAGING_SONGS_SQL}) s
+"""
+
+ARTISTS_SQL = f"""
+SELECT DISTINCT artist_id AS artistid, artist_name AS name, artist_location AS location,
+       artist_latitude AS lattitude, artist_longitude AS longitude
+FROM ({STAGING_SONGS_SQL}) s
+"""
+
+TIME_SQL = f"""
+SELECT start_time, CAST(hour(start_time) AS INTEGER) AS hour, CAST(day(start_time) AS INTEGER) AS day,
+       CAST(weekofyear(start_time) AS INTEGER) AS week, CAST(month(start_time) AS VARCHAR) AS month,
+       CAST(year(start_time) AS INTEGER) AS year, CAST(dayofweek(start_time) AS VARCHAR) AS weekday
+FROM ({SONGPLAYS_SQL}) f
+"""
+
+FACT_CHECKS_SQL = f"""
+SELECT COUNT(*) AS row_count, COUNT(*) FILTER (WHERE start_time IS NULL) AS null_start_time,
+       COUNT(*) FILTER (WHERE userid IS NULL) AS null_userid,
+       COUNT(*) > 0 AND COUNT(*) FILTER (WHERE start_time IS NULL) = 0
+         AND COUNT(*) FILTER (WHERE userid IS NULL) = 0 AS passed
+FROM ({SONGPLAYS_SQL}) f
+"""
+
+
+def _null_rows_sql(table: str, sql: str, col: str) -> str:
+    return (f"SELECT '{table}' AS table_name, '{col}' AS column_name, "
+            f"COUNT(*) FILTER (WHERE {col} IS NULL) AS null_rows, "
+            f"COUNT(*) FILTER (WHERE {col} IS NULL) > 0 AS rejected FROM ({sql}) t")
+
+
+_TABLE_SQL = {"songplays": SONGPLAYS_SQL, "users": USERS_SQL, "songs": SONGS_SQL,
+              "artists": ARTISTS_SQL, "time": TIME_SQL}
+
+NOT_NULL_GUARD_SQL = "\nUNION ALL\n".join(
+    _null_rows_sql(t, _TABLE_SQL[t], c) for t, cols in gated.NOT_NULL.items() for c in cols)
+
+
+def _dup_sql(table: str, key: str) -> str:
+    text = (f"strftime({key}, '%Y-%m-%d %H:%M:%S')" if key == "start_time"
+            else f"CAST({key} AS VARCHAR)")
+    return (f"SELECT '{table}' AS table_name, {text} AS key_value, COUNT(*) AS occurrences "
+            f"FROM ({_TABLE_SQL[table]}) t WHERE {key} IS NOT NULL GROUP BY {key} HAVING COUNT(*) > 1")
+
+
+DUPLICATE_KEYS_SQL = "\nUNION ALL\n".join(_dup_sql(t, k) for t, k in gated.PRIMARY_KEYS.items())

@@ -81,13 +81,16 @@ def conform_column(c: Column, dtype: T.DataType, field: Field, *, blanks_as_null
 
 
 def conform(df: DataFrame, fields: list[Field], *, blanks_as_null: bool = False,
-            overflow: str = "keep") -> DataFrame:
-    """Select ``fields`` from ``df`` (matched by name, any case) with their declared types."""
+            overflow: str = "keep", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Select ``fields`` from ``df`` (matched by name, any case) with their declared types.
+
+    ``keep`` names columns passed through unchanged ahead of the fields.
+    """
     if overflow not in ("truncate", "fail", "keep"):
         raise ValueError(f"overflow must be truncate, fail or keep, not {overflow!r}")
     types = {f.name.lower(): f.dataType for f in df.schema.fields}
-    names = {c.lower(): c for c in df.columns}
-    cols = []
+    names = {c.lower(): c for c in df.columns if c not in keep}
+    cols = [F.col(f"`{k}`") for k in keep]
     for field in fields:
         key = field.name.lower()
         if key not in names:

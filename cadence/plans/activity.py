@@ -200,24 +200,44 @@ def user_level_history(logs: DataFrame) -> DataFrame:
     )
 
 
-def latest_profiles(logs: DataFrame) -> DataFrame:
-    """One row per listener with the profile of their latest event and its time.
+PROFILE_ORDER = ("ts", "session_id", "item")
+
+
+def latest_profile_rows(logs: DataFrame) -> DataFrame:
+    """Per listener (non-empty userId), the profile of their latest event in ``logs``.
 
-    Latest is by ts, then larger sessionId, then larger itemInSession.
-    ``max_by`` is an ordinary aggregate with map-side partial results, so a
-    hot listener is reduced in every task before the shuffle.
+    Columns: user_id, first_name, last_name, gender, level, updated_at, and the
+    ordering fields ts, session_id and item that later merges compare.
     """
-    e = logs.where(F.col("userId").isNotNull() & (F.col("userId") != ""))
-    latest = e.groupBy("userId").agg(
-        F.max_by(F.struct("firstName", "lastName", "gender", "level", "ts"), _latest_order()).alias("p"))
-    return latest.select(
+    e = logs.where(F.col("userId").isNotNull() & (F.col("userId") != "")).select(
         F.col("userId").cast("int").alias("user_id"),
-        F.col("p.firstName").alias("first_name"),
-        F.col("p.lastName").alias("last_name"),
-        F.col("p.gender").alias("gender"),
-        F.col("p.level").alias("level"),
-        millis_to_timestamp(F.col("p.ts")).alias("updated_at"),
+        F.col("firstName").alias("first_name"),
+        F.col("lastName").alias("last_name"),
+        "gender", "level",
+        millis_to_timestamp(F.col("ts")).alias("updated_at"),
+        F.col("ts").cast("bigint").alias("ts"),
+        F.col("sessionId").cast("bigint").alias("session_id"),
+        F.col("itemInSession").cast("bigint").alias("item"),
     )
+    return newest_per_listener(e)
+
+
+def newest_per_listener(rows: DataFrame) -> DataFrame:
+    """Keep each user_id's row with the largest (ts, session_id, item).
+
+    ``max_by`` is an ordinary aggregate with map-side partial results, so a hot
+    listener is reduced in every task before the shuffle. It is associative
+    and commutative, which makes merges independent of batch order and repeats.
+    """
+    cols = [c for c in rows.columns if c != "user_id"]
+    best = rows.groupBy("user_id").agg(
+        F.max_by(F.struct(*cols), F.struct(*PROFILE_ORDER)).alias("p"))
+    return best.select("user_id", *[F.col(f"p.{c}").alias(c) for c in cols])
+
+
+def latest_profiles(logs: DataFrame) -> DataFrame:
+    """One row per listener with the profile of their latest event and its time."""
+    return latest_profile_rows(logs).drop(*PROFILE_ORDER)
 
 
 def plays_by_state(logs: DataFrame) -> DataFrame:

@@ -82,11 +82,14 @@ def staging_event_fields(paths: list[str]) -> list[Field]:
     return fields
 
 
-def staging_events(raw_lines: DataFrame, paths: list[str]) -> DataFrame:
-    """Log lines mapped by JSON path into lower-cased, typed columns; text kept as given."""
+def staging_events(raw_lines: DataFrame, paths: list[str], keep: tuple[str, ...] = ()) -> DataFrame:
+    """Log lines mapped by JSON path into lower-cased, typed columns; text kept as given.
+
+    ``keep`` names raw columns (such as ``log_file``) carried along unchanged.
+    """
     fields = staging_event_fields(paths)
-    mapped = extract_by_paths(raw_lines, paths, [f.name for f in fields])
-    return conform(mapped, fields, blanks_as_null=False, overflow="keep")
+    mapped = extract_by_paths(raw_lines, paths, [f.name for f in fields], keep=keep)
+    return conform(mapped, fields, blanks_as_null=False, overflow="keep", keep=keep)
 
 
 def staging_songs(raw_songs: DataFrame, prefix: str | None = None) -> DataFrame:
@@ -104,13 +107,15 @@ def play_events(events: DataFrame) -> DataFrame:
     return events.where(F.col("page") == PLAY_PAGE)
 
 
-def songplays(events: DataFrame, songs: DataFrame) -> DataFrame:
+def songplays(events: DataFrame, songs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every play, left-matched to staged songs on title, artist and whole-second duration.
 
     A play without a match gives one row with NULL song and artist ids; a play
-    with several matches gives one row per match. Not de-duplicated.
+    with several matches gives one row per match. Not de-duplicated. ``keep``
+    names event columns appended after the fact's columns.
     """
     e = play_events(events).select(
+        *keep,
         millis_to_whole_seconds(F.col("ts")).alias("start_time"),
         "userid", "level", "sessionid", "location",
         F.col("useragent").alias("user_agent"),
@@ -125,6 +130,7 @@ def songplays(events: DataFrame, songs: DataFrame) -> DataFrame:
         F.col("song_id").alias("songid"),
         F.col("artist_id").alias("artistid"),
         "sessionid", "location", "user_agent",
+        *keep,
     )
 
 

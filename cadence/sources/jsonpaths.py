@@ -25,8 +25,9 @@ def top_level_key(path: str) -> str | None:
     return m.group(1) or m.group(2)
 
 
-def extract_by_paths(df: DataFrame, paths: list[str], names: list[str]) -> DataFrame:
-    """One column per path, named by ``names`` in the same order.
+def extract_by_paths(df: DataFrame, paths: list[str], names: list[str],
+                     keep: tuple[str, ...] = ()) -> DataFrame:
+    """One column per path, named by ``names`` in the same order, after the ``keep`` columns.
 
     Keys match input columns whatever their case. Values keep the input's
     types for top-level keys and come back as JSON text otherwise.
@@ -35,7 +36,7 @@ def extract_by_paths(df: DataFrame, paths: list[str], names: list[str]) -> DataF
         raise ValueError(f"{len(paths)} paths for {len(names)} columns")
     by_lower = {c.lower(): c for c in df.columns}
     record: Column | None = None
-    cols: list[Column] = []
+    cols: list[Column] = [F.col(f"`{k}`") for k in keep]
     for path, name in zip(paths, names):
         key = top_level_key(path)
         if key is not None:
@@ -43,6 +44,6 @@ def extract_by_paths(df: DataFrame, paths: list[str], names: list[str]) -> DataF
             cols.append((F.col(f"`{src}`") if src else F.lit(None).cast("string")).alias(name))
             continue
         if record is None:
-            record = F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]))
+            record = F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns if c not in keep]))
         cols.append(F.get_json_object(record, path).alias(name))
     return df.select(*cols)

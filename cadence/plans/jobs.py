@@ -264,8 +264,7 @@ def period_backfill(spark: SparkSession, log_paths, staged_songs: DataFrame,
     rewrites it with the same rows.
     """
     use_utc(spark)
-    raw = read_json(spark, log_paths, LOG_SCHEMA, empty_schema=LOG_SCHEMA)
-    raw = raw.withColumn("log_file", F.col("_metadata.file_path"))
+    raw = read_json(spark, log_paths, LOG_SCHEMA, file_path_column="log_file")
     rows = gated_fact_rows(raw, staged_songs, json_paths, keep=("log_file",))
     sliced = rows.withColumn("load_date", file_date(F.col("log_file"))).drop("log_file")
     store.replace_slices(table, sliced, ["load_date"])

@@ -32,7 +32,8 @@ def _missing_path(err: AnalysisException) -> bool:
 
 def read_json(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType | str | None = None,
               *, multi_line: bool = False, recursive: bool = False, mode: str = "FAILFAST",
-              empty_schema: T.StructType | str | None = None) -> DataFrame:
+              empty_schema: T.StructType | str | None = None,
+              file_path_column: str | None = None) -> DataFrame:
     """Read JSON records from files or globs.
 
     Without ``schema`` the schema is inferred from the files. ``multi_line``
@@ -40,7 +41,8 @@ def read_json(spark: SparkSession, paths: str | Sequence[str], schema: T.StructT
     need it off, as it would read only their first record. ``mode`` defaults
     to FAILFAST so a broken record stops the load instead of becoming NULLs.
     Paths that match nothing give an empty DataFrame with ``empty_schema``
-    (or ``schema``) when one is known.
+    (or ``schema``) when one is known. ``file_path_column`` names a column to
+    add holding each row's file path.
     """
     reader = spark.read.option("multiLine", multi_line).option("mode", mode)
     if recursive:
@@ -48,11 +50,17 @@ def read_json(spark: SparkSession, paths: str | Sequence[str], schema: T.StructT
     if schema is not None:
         reader = reader.schema(schema)
     try:
-        return reader.json(_as_list(paths))
+        df = reader.json(_as_list(paths))
+        if file_path_column:
+            df = df.withColumn(file_path_column, F.col("_metadata.file_path"))
+        return df
     except AnalysisException as err:
         fallback = empty_schema or schema
         if fallback is not None and _missing_path(err):
-            return _empty(spark, fallback)
+            df = _empty(spark, fallback)
+            if file_path_column:
+                df = df.withColumn(file_path_column, F.lit(None).cast("string"))
+            return df
         raise
 
 

@@ -33,19 +33,24 @@ OUTPUT_SCHEMA = "user_id string, start_ms bigint, last_ms bigint, events bigint,
 STATE_SCHEMA = "starts array<bigint>, lasts array<bigint>, events array<bigint>, plays array<bigint>"
 
 
-def merge_sessions(items: pd.DataFrame, gap_ms: int) -> pd.DataFrame:
+def merge_sessions(start: np.ndarray, last: np.ndarray, events: np.ndarray, plays: np.ndarray,
+                   gap_ms: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Merge intervals (start, last, events, plays) whose gap is at most ``gap_ms``.
 
-    Items are open sessions and single events alike; the result is the
-    sessions they form, in start order.
+    Items are open sessions and single events alike; returns the sessions
+    they form, in start order, as arrays (start, last, events, plays).
     """
-    items = items.sort_values(["start", "last"], kind="mergesort").reset_index(drop=True)
-    reach = items["last"].cummax().shift(1)
-    new = (items["start"] - reach > gap_ms) | reach.isna()
-    group = new.cumsum()
-    return items.groupby(group, sort=True).agg(
-        start=("start", "min"), last=("last", "max"), events=("events", "sum"), plays=("plays", "sum"),
-    ).reset_index(drop=True)
+    if len(start) == 0:
+        return start, last, events, plays
+    order = np.lexsort((last, start))
+    start, last, events, plays = start[order], last[order], events[order], plays[order]
+    reach = np.maximum.accumulate(last)
+    begins = np.empty(len(start), dtype=bool)
+    begins[0] = True
+    begins[1:] = (start[1:] - reach[:-1]) > gap_ms
+    idx = np.flatnonzero(begins)
+    return (start[idx], np.maximum.reduceat(last, idx),
+            np.add.reduceat(events, idx), np.add.reduceat(plays, idx))
 
 
 def _session_step(gap_ms: int):
@@ -53,39 +58,32 @@ def _session_step(gap_ms: int):
         user = key[0]
         if state.exists:
             starts, lasts, events, plays = state.get
-            open_ = pd.DataFrame({"start": list(starts), "last": list(lasts),
-                                  "events": list(events), "plays": list(plays)}, dtype="int64")
+            parts = [(np.asarray(starts, dtype=np.int64), np.asarray(lasts, dtype=np.int64),
+                      np.asarray(events, dtype=np.int64), np.asarray(plays, dtype=np.int64))]
         else:
-            open_ = pd.DataFrame({"start": [], "last": [], "events": [], "plays": []}, dtype="int64")
-        parts = [open_]
+            parts = []
         if not state.hasTimedOut:
             for pdf in batches:
-                ts = pdf["ts"].astype("int64")
-                parts.append(pd.DataFrame({"start": ts, "last": ts,
-                                           "events": np.ones(len(pdf), dtype="int64"),
-                                           "plays": pdf["is_play"].astype("int64")}))
-        sessions = merge_sessions(pd.concat(parts, ignore_index=True), gap_ms)
+                ts = pdf["ts"].to_numpy(dtype=np.int64)
+                parts.append((ts, ts, np.ones(len(ts), dtype=np.int64),
+                              pdf["is_play"].to_numpy(dtype=np.int64)))
+        cols = [np.concatenate([p[i] for p in parts]) if parts else np.empty(0, dtype=np.int64)
+                for i in range(4)]
+        start, last, events, plays = merge_sessions(*cols, gap_ms)
         watermark = state.getCurrentWatermarkMs()
         # Lines older than the watermark no longer arrive, so a session whose last
         # event is more than the gap before the watermark can no longer change.
-        done = (sessions["last"] + gap_ms) < watermark if watermark > 0 else \
-            pd.Series(False, index=sessions.index)
-        closed = sessions[done]
-        still = sessions[~done]
-        if len(still):
-            state.update((still["start"].tolist(), still["last"].tolist(),
-                          still["events"].tolist(), still["plays"].tolist()))
-            state.setTimeoutTimestamp(int(still["last"].min()) + gap_ms + 1)
+        done = (last + gap_ms) < watermark if watermark > 0 else np.zeros(len(start), dtype=bool)
+        still = ~done
+        if still.any():
+            state.update((start[still].tolist(), last[still].tolist(),
+                          events[still].tolist(), plays[still].tolist()))
+            state.setTimeoutTimestamp(int(last[still].min()) + gap_ms + 1)
         else:
             state.remove()
-        out = pd.concat([closed.assign(closed=True), still.assign(closed=False)], ignore_index=True)
         yield pd.DataFrame({
-            "user_id": pd.Series([user] * len(out), dtype="object"),
-            "start_ms": out["start"].astype("int64"),
-            "last_ms": out["last"].astype("int64"),
-            "events": out["events"].astype("int64"),
-            "plays": out["plays"].astype("int64"),
-            "closed": out["closed"].astype(bool),
+            "user_id": np.full(len(start), user, dtype=object),
+            "start_ms": start, "last_ms": last, "events": events, "plays": plays, "closed": done,
         })
     return step
 

@@ -72,34 +72,55 @@ class TableStore:
                 return self.spark.createDataFrame([], schema)
             raise
 
-    def _writer(self, df: DataFrame, partition_by: Sequence[str] | None, spread: int = 1):
+    def _writer(self, df: DataFrame, partition_by: Sequence[str] | None, spread: int = 1,
+                sort_by: Sequence[str] = ()):
+        """A writer laid out for the table: one file per partition value, rows sorted by ``sort_by``.
+
+        Sorting within each task (not a global sort) keeps the write a single
+        shuffle while giving each file tight min/max statistics on the sort key.
+        """
         if partition_by:
             n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
             keys = [F.col(f"`{c}`") for c in partition_by]
             if spread > 1:
                 keys.append(F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(spread)))
-            return df.repartition(n, *keys).write.partitionBy(*partition_by)
-        return df.write
+            df = df.repartition(n, *keys)
+        if partition_by or sort_by:
+            df = df.sortWithinPartitions(*(partition_by or ()), *sort_by)
+        writer = df.write
+        return writer.partitionBy(*partition_by) if partition_by else writer
 
     def append(self, name: str, df: DataFrame, partition_by: Sequence[str] | None = None,
-               spread: int = 1) -> None:
-        self._writer(df, partition_by, spread).mode("append").parquet(self.path(name))
+               spread: int = 1, sort_by: Sequence[str] = ()) -> None:
+        self._writer(df, partition_by, spread, sort_by).mode("append").parquet(self.path(name))
 
     def overwrite(self, name: str, df: DataFrame, partition_by: Sequence[str] | None = None,
-                  spread: int = 1) -> None:
-        (self._writer(df, partition_by, spread).mode("overwrite")
+                  spread: int = 1, sort_by: Sequence[str] = ()) -> None:
+        (self._writer(df, partition_by, spread, sort_by).mode("overwrite")
          .option("partitionOverwriteMode", "static").parquet(self.path(name)))
 
     def replace_slices(self, name: str, df: DataFrame, partition_by: Sequence[str],
-                       spread: int = 1) -> None:
+                       spread: int = 1, sort_by: Sequence[str] = ()) -> None:
         """Replace exactly the partitions that ``df`` has rows for; leave all others untouched."""
-        (self._writer(df, partition_by, spread).mode("overwrite")
+        (self._writer(df, partition_by, spread, sort_by).mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").parquet(self.path(name)))
 
     def create_empty(self, name: str, schema: T.StructType | str) -> None:
         """Make the table exist with no rows (overwrites an existing one)."""
         self.overwrite(name, self.spark.createDataFrame([], schema))
 
+    def reset(self, schemas: dict[str, T.StructType | str]) -> None:
+        """Recreate every named table empty with its schema, dropping what each held."""
+        for name, schema in schemas.items():
+            self.create_empty(name, schema)
+
+    def register(self, schemas: dict[str, T.StructType | str], suffix: str = "") -> dict[str, DataFrame]:
+        """Read each table with its schema and register it as a temporary view for SQL."""
+        tables = {name: self.read(name + suffix, schema) for name, schema in schemas.items()}
+        for name, df in tables.items():
+            df.createOrReplaceTempView(name)
+        return tables
+
     def reload(self, name: str, df: DataFrame, schema: T.StructType | str,
                check=None) -> None:
         """Truncate and reload ``name`` with ``df``, never leaving it empty or partial on failure.

@@ -99,6 +99,24 @@ def warehouse_load(spark: SparkSession, log_paths, song_paths, json_paths: Seque
     return store.read("songplays", warehouse.SONGPLAYS_SCHEMA)
 
 
+def warehouse_schemas() -> dict[str, str]:
+    """The seven warehouse tables: two staging tables and the star schema."""
+    return {
+        "staging_events": ddl(warehouse.STAGING_EVENTS),
+        "staging_songs": ddl(warehouse.STAGING_SONGS),
+        "songplays": warehouse.SONGPLAYS_SCHEMA,
+        "users": warehouse.USERS_SCHEMA,
+        "songs": warehouse.SONGS_SCHEMA,
+        "artists": warehouse.ARTISTS_SCHEMA,
+        "time": warehouse.TIME_SCHEMA,
+    }
+
+
+def reset_warehouse(store: TableStore) -> None:
+    """Drop the seven warehouse tables and create them empty."""
+    store.reset(warehouse_schemas())
+
+
 # ---------------------------------------------------------------- lake
 
 
@@ -112,9 +130,10 @@ def lake_song_load(spark: SparkSession, song_paths, out: TableStore) -> DataFram
     """
     use_utc(spark)
     raw = read_json(spark, song_paths, recursive=True).checkpoint()
-    out.overwrite("songs_table", lake.songs(raw), partition_by=lake.SONGS_PARTITIONS)
-    out.overwrite("artists_table", lake.artists(raw))
-    return out.read("songs_table", lake.SONGS_SCHEMA)
+    out.overwrite("songs_table.parquet", lake.songs(raw), partition_by=lake.SONGS_PARTITIONS,
+                  sort_by=["song_id"])
+    out.overwrite("artists_table.parquet", lake.artists(raw), sort_by=["artist_id"])
+    return out.read("songs_table.parquet", lake.SONGS_SCHEMA)
 
 
 def lake_log_load(spark: SparkSession, log_paths, song_paths, out: TableStore) -> DataFrame:
@@ -126,21 +145,27 @@ def lake_log_load(spark: SparkSession, log_paths, song_paths, out: TableStore) -
     use_utc(spark)
     logs = read_json(spark, log_paths).checkpoint()
     songs = read_json(spark, song_paths, recursive=True).checkpoint()
-    out.overwrite("users_table", lake.users(logs))
-    out.overwrite("time_table", lake.time(logs), partition_by=lake.TIME_PARTITIONS)
-    out.overwrite("songplays_table", lake.songplays(logs, songs), partition_by=lake.SONGPLAYS_PARTITIONS)
-    return out.read("songplays_table", lake.SONGPLAYS_SCHEMA)
+    out.overwrite("users_table.parquet", lake.users(logs), sort_by=["user_id"])
+    out.overwrite("time_table.parquet", lake.time(logs), partition_by=lake.TIME_PARTITIONS,
+                  sort_by=["start_time"])
+    out.overwrite("songplays_table.parquet", lake.songplays(logs, songs),
+                  partition_by=lake.SONGPLAYS_PARTITIONS)
+    return out.read("songplays_table.parquet", lake.SONGPLAYS_SCHEMA)
+
+
+LAKE_SCHEMAS = {
+    "songs": lake.SONGS_SCHEMA,
+    "artists": lake.ARTISTS_SCHEMA,
+    "users": lake.USERS_SCHEMA,
+    "time": lake.TIME_SCHEMA,
+    "songplays": lake.SONGPLAYS_SCHEMA,
+}
 
 
 def lake_tables(out: TableStore) -> dict[str, DataFrame]:
-    """The stored lake tables, read with their declared schemas."""
-    return {
-        "songs": out.read("songs_table", lake.SONGS_SCHEMA),
-        "artists": out.read("artists_table", lake.ARTISTS_SCHEMA),
-        "users": out.read("users_table", lake.USERS_SCHEMA),
-        "time": out.read("time_table", lake.TIME_SCHEMA),
-        "songplays": out.read("songplays_table", lake.SONGPLAYS_SCHEMA),
-    }
+    """The stored lake tables (``<name>_table.parquet``), read with their declared schemas and
+    registered as temporary views under their names for SQL."""
+    return out.register(LAKE_SCHEMAS, suffix="_table.parquet")
 
 
 # ---------------------------------------------------------------- gated
@@ -199,13 +224,28 @@ def _staging_songs_schema() -> str:
     return ddl(gated.STAGING_SONGS)
 
 
-def load_dimension(store: TableStore, name: str, rows: DataFrame, append: bool = True) -> DataFrame:
+def gated_schemas(json_paths: Sequence[str]) -> dict[str, str]:
+    """The seven gated tables: two staging tables and the star schema."""
+    return {"staging_events": _staging_events_schema(json_paths),
+            "staging_songs": _staging_songs_schema(), **GATED_SCHEMAS}
+
+
+def reset_gated(store: TableStore, json_paths: Sequence[str]) -> None:
+    """Drop the seven gated tables and create them empty."""
+    store.reset(gated_schemas(json_paths))
+
+
+def load_dimension(store: TableStore, name: str, rows: DataFrame | str, append: bool = True) -> DataFrame:
     """Append ``rows`` to a gated dimension (or truncate and reload it), then require it non-empty.
 
-    NOT NULL columns are checked on the new rows before anything is written.
-    A reload is staged in full first, so a failure leaves the old rows. The
-    check afterwards passes on old rows even when there were no new ones.
+    ``rows`` is a DataFrame or the text of a Spark SQL query over the
+    session's tables; its columns bind to the table's by position. NOT NULL
+    columns are checked on the new rows before anything is written. A reload
+    is staged in full first, so a failure leaves the old rows. The check
+    afterwards passes on old rows even when there were no new ones.
     """
+    if isinstance(rows, str):
+        rows = store.spark.sql(rows)
     schema = GATED_SCHEMAS[name]
     rows = positional(rows, schema).checkpoint()
     _reject_nulls(rows, name, gated.NOT_NULL[name])

@@ -184,3 +184,16 @@ def test_lake_loads_replace_and_keep_types(spark, workdir):
     assert "PartitionFilters: [isnotnull(year" in plan or "PartitionFilters: [(year" in plan
     sample = lake.plays_by_hour_gender(tables["songplays"], tables["users"], tables["time"])
     assert sum(r["count"] for r in sample.collect()) == 10
+
+
+def test_reset_creates_empty_tables_and_sql_loads(spark, workdir):
+    store = TableStore(spark, f"{workdir}/reset")
+    jobs.reset_gated(store, JSON_PATHS)
+    jobs.reset_warehouse(TableStore(spark, f"{workdir}/reset-wh"))
+    for name, schema in jobs.gated_schemas(JSON_PATHS).items():
+        assert store.read(name, schema).count() == 0
+    gated.users(gated.staging_events(logs_frame(spark), JSON_PATHS)).createOrReplaceTempView("new_users")
+    loaded = jobs.load_dimension(store, "users", "SELECT * FROM new_users WHERE userid IS NOT NULL")
+    assert loaded.count() == 3
+    views = store.register({"users": gated.USERS_SCHEMA})
+    assert spark.sql("SELECT COUNT(*) FROM users").first()[0] == views["users"].count()

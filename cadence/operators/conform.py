@@ -90,6 +90,13 @@ def conform(df: DataFrame, fields: list[Field], *, blanks_as_null: bool = False,
         raise ValueError(f"overflow must be truncate, fail or keep, not {overflow!r}")
     types = {f.name.lower(): f.dataType for f in df.schema.fields}
     names = {c.lower(): c for c in df.columns if c not in keep}
+    if blanks_as_null:
+        # Blank text becomes NULL in its own projection, so the truncation below
+        # refers to the cleaned column instead of repeating the blank test.
+        text = {names[f.name.lower()] for f in fields
+                if f.kind == "text" and f.name.lower() in names}
+        df = df.select(*[blank_to_null(F.col(f"`{c}`").cast("string")).alias(c) if c in text
+                         else F.col(f"`{c}`") for c in df.columns])
     cols = [F.col(f"`{k}`") for k in keep]
     for field in fields:
         key = field.name.lower()
@@ -97,7 +104,7 @@ def conform(df: DataFrame, fields: list[Field], *, blanks_as_null: bool = False,
             cols.append(F.lit(None).cast(field.spark_type).alias(field.name))
             continue
         c = conform_column(F.col(f"`{names[key]}`"), types[key], field,
-                           blanks_as_null=blanks_as_null, overflow=overflow)
+                           blanks_as_null=False, overflow=overflow)
         cols.append(c.cast(field.spark_type).alias(field.name))
     return df.select(*cols)
 

@@ -15,10 +15,13 @@ Load modes:
   copy, so a failure while computing them leaves the old rows in place.
 
 Before a partitioned write the rows are hash-partitioned on the partition
-columns into ``spark.sql.shuffle.partitions`` tasks, so each partition value is
-written by one task as one file instead of one small file per input task. A
-value too large for one task can be spread over ``spread`` tasks (and files)
-by a deterministic salt on the row's content.
+columns (plus a salt) into ``spark.sql.shuffle.partitions`` tasks. Each
+partition value is written by ``spread`` tasks, each producing one file,
+instead of one small file per input task. By default ``spread`` is the number
+of write tasks divided by the number of partition values: a table partitioned
+by month still uses every task, and one partition per artist still gets one
+file per value. The salt is a hash of the row's content, so a retried task
+writes the same rows.
 """
 
 from __future__ import annotations
@@ -72,9 +75,9 @@ class TableStore:
                 return self.spark.createDataFrame([], schema)
             raise
 
-    def _writer(self, df: DataFrame, partition_by: Sequence[str] | None, spread: int = 1,
+    def _writer(self, df: DataFrame, partition_by: Sequence[str] | None, spread: int | None = None,
                 sort_by: Sequence[str] = ()):
-        """A writer laid out for the table: one file per partition value, rows sorted by ``sort_by``.
+        """A writer laid out for the table: ``spread`` files per partition value, rows sorted by ``sort_by``.
 
         Sorting within each task (not a global sort) keeps the write a single
         shuffle while giving each file tight min/max statistics on the sort key.
@@ -82,6 +85,9 @@ class TableStore:
         if partition_by:
             n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
             keys = [F.col(f"`{c}`") for c in partition_by]
+            if spread is None:
+                values = df.select(*keys).distinct().count()
+                spread = max(1, n // max(values, 1))
             if spread > 1:
                 keys.append(F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(spread)))
             df = df.repartition(n, *keys)
@@ -91,16 +97,16 @@ class TableStore:
         return writer.partitionBy(*partition_by) if partition_by else writer
 
     def append(self, name: str, df: DataFrame, partition_by: Sequence[str] | None = None,
-               spread: int = 1, sort_by: Sequence[str] = ()) -> None:
+               spread: int | None = None, sort_by: Sequence[str] = ()) -> None:
         self._writer(df, partition_by, spread, sort_by).mode("append").parquet(self.path(name))
 
     def overwrite(self, name: str, df: DataFrame, partition_by: Sequence[str] | None = None,
-                  spread: int = 1, sort_by: Sequence[str] = ()) -> None:
+                  spread: int | None = None, sort_by: Sequence[str] = ()) -> None:
         (self._writer(df, partition_by, spread, sort_by).mode("overwrite")
          .option("partitionOverwriteMode", "static").parquet(self.path(name)))
 
     def replace_slices(self, name: str, df: DataFrame, partition_by: Sequence[str],
-                       spread: int = 1, sort_by: Sequence[str] = ()) -> None:
+                       spread: int | None = None, sort_by: Sequence[str] = ()) -> None:
         """Replace exactly the partitions that ``df`` has rows for; leave all others untouched."""
         (self._writer(df, partition_by, spread, sort_by).mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").parquet(self.path(name)))

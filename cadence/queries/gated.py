@@ -199,3 +199,17 @@ def _dup_sql(table: str, key: str) -> str:
 
 
 DUPLICATE_KEYS_SQL = "\nUNION ALL\n".join(_dup_sql(t, k) for t, k in gated.PRIMARY_KEYS.items())
+
+STAGED_WIDTH_VIOLATIONS_SQL = "\nUNION ALL\n".join(
+    [f"SELECT 'staging_events' AS table_name, '{c.lower()}' AS column_name, "
+     f"COUNT(*) FILTER (WHERE strlen({c}) > 256) AS over_width_rows, "
+     f"CAST(max(strlen({c})) AS INTEGER) AS max_bytes FROM play_logs "
+     f"HAVING COUNT(*) FILTER (WHERE strlen({c}) > 256) > 0"
+     for c in ("artist", "auth", "firstName", "gender", "lastName", "level", "location", "method",
+               "page", "song", "userAgent")]
+    + [f"SELECT 'staging_songs' AS table_name, '{c}' AS column_name, "
+       f"COUNT(*) FILTER (WHERE strlen({c}) > 256) AS over_width_rows, "
+       f"CAST(max(strlen({c})) AS INTEGER) AS max_bytes FROM song_catalog "
+       f"WHERE starts_with(track_file, 'song_data/') HAVING COUNT(*) FILTER (WHERE strlen({c}) > 256) > 0"
+       for c in ("artist_id", "artist_name", "artist_location", "song_id", "title")]
+)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cadence.operators.sinks import TableStore
 from cadence.plans import gated, jobs
+from cadence.queries import gated as gated_sql
 from cadence.session import fresh_dir, use_utc
 from cadence.sources.tables import column_mapping, read_table
 
@@ -56,3 +57,31 @@ def users_latest_level_merge(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     store = TableStore(spark, fresh_dir(spark, "users-merge"))
     return jobs.merge_latest_users(store, read_table(spark, root, "play_logs"))
+
+
+# Reference SQL (DuckDB dialect) for the loads that run off the raw tables.
+DIMENSION_LOAD_CHECKED_SQL = gated_sql.USERS_SQL
+
+LANDED_FILES_LOAD_SQL = f"""
+WITH chosen AS (SELECT DISTINCT file_path FROM log_files
+                WHERE landed_at >= TIMESTAMPTZ '2018-12-01 00:00:00+00'
+                  AND landed_at < TIMESTAMPTZ '2019-01-01 00:00:00+00'),
+events AS (SELECT * FROM ({gated_sql.STAGING_EVENTS_SQL.replace("SELECT artist,", "SELECT log_file, artist,", 1)}) x
+           WHERE log_file IN (SELECT file_path FROM chosen))
+SELECT md5(CAST(e.sessionid AS VARCHAR) || strftime(e.start_time, '%Y-%m-%d %H:%M:%S')) AS playid,
+       e.start_time, e.userid, e.level, s.song_id AS songid, s.artist_id AS artistid, e.sessionid,
+       e.location, e.useragent AS user_agent, e.log_file
+FROM (SELECT *, make_timestamp((ts // 1000) * 1000000) AS start_time FROM events
+      WHERE page = 'NextSong') e
+LEFT JOIN ({gated_sql.STAGING_SONGS_SQL}) s
+  ON s.title = e.song AND s.artist_name = e.artist AND s.duration = e.length
+"""
+
+USERS_LATEST_LEVEL_MERGE_SQL = """
+SELECT user_id, p.first_name, p.last_name, p.gender, p.level, updated_at FROM (
+  SELECT CAST(userId AS INTEGER) AS user_id,
+         arg_max({'first_name': firstName, 'last_name': lastName, 'gender': gender, 'level': level},
+                 (ts, sessionId, itemInSession)) AS p,
+         make_timestamp(max(ts) * 1000) AS updated_at
+  FROM play_logs WHERE userId IS NOT NULL AND userId <> '' GROUP BY userId) u
+"""

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from cadence.queries import activity, audits, gated, lake, warehouse
-from tests.oracle import assert_same
+from cadence.queries import activity, audits, gated, lake, loads, warehouse
+from cadence.operators.quality import DataQualityError
+from tests.oracle import assert_same, duck
 
 CASES = [
     (lake.lake_songs, lake.LAKE_SONGS_SQL),
@@ -59,3 +60,24 @@ def test_matches_reference_sql(spark, sf01, query, sql):
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_matches_reference_sql_on_odd_rows(spark, odd, query, sql):
     assert_same(query(spark, odd), odd, sql)
+
+
+LOAD_CASES = [
+    (loads.dimension_load_checked, loads.DIMENSION_LOAD_CHECKED_SQL),
+    (loads.landed_files_load, loads.LANDED_FILES_LOAD_SQL),
+    (loads.users_latest_level_merge, loads.USERS_LATEST_LEVEL_MERGE_SQL),
+    (gated.staged_width_violations, gated.STAGED_WIDTH_VIOLATIONS_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", LOAD_CASES, ids=[q.__name__ for q, _ in LOAD_CASES])
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_loads_match_reference_sql(spark, request, folder, query, sql):
+    root = request.getfixturevalue(folder)
+    nulls = duck(root).execute(f"SELECT COUNT(*) FROM ({gated.USERS_SQL}) u WHERE userid IS NULL").fetchone()[0]
+    if query is loads.dimension_load_checked and nulls:
+        # The users table declares userid NOT NULL, so such a load is refused before writing.
+        with pytest.raises(DataQualityError, match="userid"):
+            query(spark, root)
+        return
+    assert_same(query(spark, root), root, sql)

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from cadence.operators import quality
 from cadence.operators.conform import ddl, width_violations
+from cadence.operators.materialize import materialize
 from cadence.operators.sinks import TableStore, positional
 from cadence.plans import activity, gated, lake, warehouse
-from cadence.session import use_utc
 from cadence.plans.audits import file_date
+from cadence.session import use_utc
 from cadence.sources.files import (
     landed_paths,
     prefix_glob,
@@ -93,7 +94,7 @@ def warehouse_load(spark: SparkSession, log_paths, song_paths, json_paths: Seque
         ("time", lambda: warehouse.time(events), warehouse.TIME_SCHEMA),
     ]
     for name, build, schema in tables:
-        rows = positional(build(), schema).checkpoint()
+        rows = materialize(positional(build(), schema))
         _reject_nulls(rows, name, warehouse.NOT_NULL[name])
         store.append(name, rows)
     return store.read("songplays", warehouse.SONGPLAYS_SCHEMA)
@@ -129,7 +130,7 @@ def lake_song_load(spark: SparkSession, song_paths, out: TableStore) -> DataFram
     types.
     """
     use_utc(spark)
-    raw = read_json(spark, song_paths, recursive=True).checkpoint()
+    raw = materialize(read_json(spark, song_paths, recursive=True))
     out.overwrite("songs_table.parquet", lake.songs(raw), partition_by=lake.SONGS_PARTITIONS,
                   sort_by=["song_id"])
     out.overwrite("artists_table.parquet", lake.artists(raw), sort_by=["artist_id"])
@@ -143,8 +144,8 @@ def lake_log_load(spark: SparkSession, log_paths, song_paths, out: TableStore) -
     replaces the table. Returns ``songplays`` read back.
     """
     use_utc(spark)
-    logs = read_json(spark, log_paths).checkpoint()
-    songs = read_json(spark, song_paths, recursive=True).checkpoint()
+    logs = materialize(read_json(spark, log_paths))
+    songs = materialize(read_json(spark, song_paths, recursive=True))
     out.overwrite("users_table.parquet", lake.users(logs), sort_by=["user_id"])
     out.overwrite("time_table.parquet", lake.time(logs), partition_by=lake.TIME_PARTITIONS,
                   sort_by=["start_time"])
@@ -200,8 +201,8 @@ def gated_stage(spark: SparkSession, log_paths, song_paths, json_paths: Sequence
     violation raises before either table is touched.
     """
     events, songs = gated_stage_frames(spark, log_paths, song_paths, json_paths)
-    events = events.checkpoint()
-    songs = songs.checkpoint()
+    events = materialize(events)
+    songs = materialize(songs)
     check_staging_widths(events, songs, json_paths)
     store.overwrite("staging_events", events)
     store.overwrite("staging_songs", songs)
@@ -247,7 +248,7 @@ def load_dimension(store: TableStore, name: str, rows: DataFrame | str, append:
     if isinstance(rows, str):
         rows = store.spark.sql(rows)
     schema = GATED_SCHEMAS[name]
-    rows = positional(rows, schema).checkpoint()
+    rows = materialize(positional(rows, schema))
     _reject_nulls(rows, name, gated.NOT_NULL[name])
     if append:
         store.append(name, rows)
@@ -270,7 +271,7 @@ def gated_load(spark: SparkSession, log_paths, song_paths, json_paths: Sequence[
     events = store.read("staging_events", _staging_events_schema(json_paths))
     songs = store.read("staging_songs", _staging_songs_schema())
 
-    fact_rows = positional(gated.songplays(events, songs), gated.SONGPLAYS_SCHEMA).checkpoint()
+    fact_rows = materialize(positional(gated.songplays(events, songs), gated.SONGPLAYS_SCHEMA))
     _reject_nulls(fact_rows, "songplays", gated.NOT_NULL["songplays"])
     store.append("songplays", fact_rows)
     fact = store.read("songplays", gated.SONGPLAYS_SCHEMA)
@@ -330,7 +331,7 @@ def landed_files_load(spark: SparkSession, manifest: DataFrame, raw_logs: DataFr
     files = landed_paths(manifest, start, end).withColumnRenamed("file_path", "log_file")
     chosen = raw_logs.join(files, "log_file", "left_semi")
     rows = gated_fact_rows(chosen, staged_songs, json_paths, keep=("log_file",))
-    rows = rows.checkpoint()
+    rows = materialize(rows)
     store.append(table, rows)
     return rows
 

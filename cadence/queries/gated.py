@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cadence.operators import quality
 from cadence.operators.conform import width_violations
+from cadence.operators.materialize import materialize
 from cadence.plans import gated
 from cadence.session import use_utc
 from cadence.sources.tables import column_mapping, read_table
@@ -51,21 +52,21 @@ def gated_time(spark: SparkSession, root: str) -> DataFrame:
     return gated.time(gated_songplays(spark, root))
 
 
-def gated_tables(spark: SparkSession, root: str, materialize: bool = False) -> dict[str, DataFrame]:
+def gated_tables(spark: SparkSession, root: str, written: bool = False) -> dict[str, DataFrame]:
     """The five gated star tables by name.
 
-    With ``materialize``, the fact and the staged inputs are checkpointed to the
-    session's shared checkpoint folder, so several checks over the tables do not
-    recompute them from the raw files.
+    With ``written``, the staged inputs and the fact are written once as tables
+    in the session's shared checkpoint folder, so several checks over the
+    tables do not recompute them from the raw files.
     """
     events = gated_staging_events(spark, root)
     staged = gated_staging_songs(spark, root)
-    if materialize:
-        events = events.checkpoint()
-        staged = staged.checkpoint()
+    if written:
+        events = materialize(events)
+        staged = materialize(staged)
     fact = gated.songplays(events, staged)
-    if materialize:
-        fact = fact.checkpoint()
+    if written:
+        fact = materialize(fact)
     return {
         "songplays": fact,
         "users": gated.users(events),
@@ -103,7 +104,7 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
     The tables are registered as temporary views under their star names for
     the checks' SQL.
     """
-    for name, df in gated_tables(spark, root, materialize=True).items():
+    for name, df in gated_tables(spark, root, written=True).items():
         df.createOrReplaceTempView(name)
     return quality.run_checks(spark, read_checks(spark, root))
 

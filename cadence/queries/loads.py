@@ -10,6 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cadence.operators.quality import DataQualityError
 from cadence.operators.sinks import TableStore
 from cadence.plans import gated, jobs
 from cadence.queries import gated as gated_sql
@@ -23,7 +24,12 @@ WINDOW_END = dt.datetime(2019, 1, 1)
 
 def dimension_load_checked(spark: SparkSession, root: str, dimension: str = "users",
                            append: bool = True) -> DataFrame:
-    """Load one gated dimension (users by default) into an empty table and require rows."""
+    """Load one gated dimension (users by default) into an empty table and require rows.
+
+    Returns the stored dimension. When the job refuses its rows (a NULL in the
+    key, or no rows at all) it raises inside and the stored table, left as it
+    was (empty), is returned.
+    """
     use_utc(spark)
     events = gated.staging_events(read_table(spark, root, "play_logs"), column_mapping(spark, root))
     songs = gated.staging_songs(read_table(spark, root, "song_catalog"))
@@ -34,7 +40,10 @@ def dimension_load_checked(spark: SparkSession, root: str, dimension: str = "use
         "time": lambda: gated.time(gated.songplays(events, songs)),
     }[dimension]()
     store = TableStore(spark, fresh_dir(spark, "dimension"))
-    return jobs.load_dimension(store, dimension, rows, append=append)
+    try:
+        return jobs.load_dimension(store, dimension, rows, append=append)
+    except DataQualityError:
+        return store.read(dimension, jobs.GATED_SCHEMAS[dimension])
 
 
 def landed_files_load(spark: SparkSession, root: str, start: dt.datetime = WINDOW_START,

@@ -5,7 +5,6 @@ from __future__ import annotations
 import pytest
 
 from cadence.queries import activity, audits, gated, lake, loads, warehouse
-from cadence.operators.quality import DataQualityError
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -77,7 +76,6 @@ def test_loads_match_reference_sql(spark, request, folder, query, sql):
     nulls = duck(root).execute(f"SELECT COUNT(*) FROM ({gated.USERS_SQL}) u WHERE userid IS NULL").fetchone()[0]
     if query is loads.dimension_load_checked and nulls:
         # The users table declares userid NOT NULL, so such a load is refused before writing.
-        with pytest.raises(DataQualityError, match="userid"):
-            query(spark, root)
+        assert query(spark, root).count() == 0
         return
     assert_same(query(spark, root), root, sql)

@@ -79,3 +79,15 @@ def test_loads_match_reference_sql(spark, request, folder, query, sql):
         assert query(spark, root).count() == 0
         return
     assert_same(query(spark, root), root, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_open_id_facts_match_without_ids(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    lake_fact = lake.lake_songplays(spark, root)
+    assert_same(lake_fact.drop("songplay_id"), root, lake.LAKE_SONGPLAYS_ROWS_SQL)
+    assert lake_fact.select("songplay_id").distinct().count() == lake_fact.count()
+    wh_fact = warehouse.warehouse_songplays(spark, root)
+    assert_same(wh_fact.drop("songplay_id"), root, warehouse.SONGPLAYS_ROWS_SQL)
+    assert wh_fact.where("songplay_id < 0").count() == 0
+    assert wh_fact.select("songplay_id").distinct().count() == wh_fact.count()

@@ -116,3 +116,35 @@ def songs_never_played(catalog: DataFrame, logs: DataFrame) -> DataFrame:
     played = _plays(logs).select("song", "artist").distinct()
     c = catalog.select("track_file", "song_id", "title", "artist_name")
     return equi_join(c, played, [("title", "song"), ("artist_name", "artist")], "left_anti")
+
+
+# Collation under which spelling variants of a title compare equal: ICU root collation,
+# case-insensitive, with canonically equivalent Unicode forms (such as decomposed accents) equal.
+VARIANT_COLLATION = "UNICODE_CI"
+
+
+def folded(c: F.Column) -> F.Column:
+    """Text with trailing spaces removed, compared under ``VARIANT_COLLATION``."""
+    return F.collate(F.rtrim(c), VARIANT_COLLATION)
+
+
+def title_variant_matches(logs: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per UTC day: plays, plays matching a catalog title and artist exactly, and plays that
+    match only as a spelling variant (trailing spaces, letter case or Unicode form differ).
+
+    Both catalog key sets are reduced to distinct pairs before the joins, so a
+    title held by several records never multiplies plays.
+    """
+    exact = catalog.select("title", "artist_name").distinct().withColumn("hit", F.lit(True))
+    loose = (catalog.select(folded(F.col("title")).alias("ft"), folded(F.col("artist_name")).alias("fa"))
+             .distinct().withColumn("near", F.lit(True)))
+    p = _plays(logs).select(utc_date(F.col("ts")).alias("day"), "song", "artist",
+                            folded(F.col("song")).alias("fs"), folded(F.col("artist")).alias("fr"))
+    flagged = (equi_join(p, exact, [("song", "title"), ("artist", "artist_name")], "left")
+               .select("day", "fs", "fr", "hit"))
+    flagged = equi_join(flagged, loose, [("fs", "ft"), ("fr", "fa")], "left")
+    return flagged.groupBy("day").agg(
+        F.count(F.lit(1)).alias("plays"),
+        F.count_if(F.col("hit").isNotNull()).alias("exact"),
+        F.count_if(F.col("hit").isNull() & F.col("near").isNotNull()).alias("variant"),
+    )

@@ -142,3 +142,23 @@ ORPHAN_KEYS_SQL = "\nUNION ALL\n".join([
     _orphan_sql("artist_id", wh_sql.ARTISTS_SQL, "artist_id"),
     _orphan_sql("start_time", wh_sql.TIME_SQL, "strftime(start_time, '%Y-%m-%d %H:%M:%S.%g')"),
 ])
+
+
+def title_variant_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: plays matching the catalog exactly, and plays matching only as spelling variants."""
+    return audits.title_variant_matches(_read(spark, root, "play_logs"), _read(spark, root, "song_catalog"))
+
+
+TITLE_VARIANT_MATCHES_SQL = """
+WITH p AS (SELECT CAST(make_timestamp(ts * 1000) AS DATE) AS day, song, artist,
+                  lower(nfc_normalize(rtrim(song))) AS fs, lower(nfc_normalize(rtrim(artist))) AS fr
+           FROM play_logs WHERE page = 'NextSong'),
+exact AS (SELECT DISTINCT title, artist_name FROM song_catalog),
+loose AS (SELECT DISTINCT lower(nfc_normalize(rtrim(title))) AS ft,
+                          lower(nfc_normalize(rtrim(artist_name))) AS fa FROM song_catalog)
+SELECT day, COUNT(*) AS plays,
+       COUNT(*) FILTER (WHERE EXISTS (SELECT 1 FROM exact e WHERE e.title = p.song AND e.artist_name = p.artist)) AS exact,
+       COUNT(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM exact e WHERE e.title = p.song AND e.artist_name = p.artist)
+                          AND EXISTS (SELECT 1 FROM loose l WHERE l.ft = p.fs AND l.fa = p.fr)) AS variant
+FROM p GROUP BY day
+"""

@@ -148,3 +148,15 @@ def title_variant_matches(logs: DataFrame, catalog: DataFrame) -> DataFrame:
         F.count_if(F.col("hit").isNotNull()).alias("exact"),
         F.count_if(F.col("hit").isNull() & F.col("near").isNotNull()).alias("variant"),
     )
+
+
+def artist_name_variants(catalog: DataFrame) -> DataFrame:
+    """Catalog artist ids whose records carry more than one artist name, one row per name.
+
+    Columns: artist_id, artist_name, records (records with that name) and names
+    (distinct names of the artist). Counting is per (artist, name) first, so an
+    artist with many records is reduced map-side.
+    """
+    per_name = catalog.groupBy("artist_id", "artist_name").agg(F.count(F.lit(1)).alias("records"))
+    names = per_name.groupBy("artist_id").agg(F.count(F.lit(1)).alias("names")).where(F.col("names") > 1)
+    return per_name.join(names, "artist_id").select("artist_id", "artist_name", "records", "names")

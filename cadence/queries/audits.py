@@ -162,3 +162,15 @@ SELECT day, COUNT(*) AS plays,
                           AND EXISTS (SELECT 1 FROM loose l WHERE l.ft = p.fs AND l.fa = p.fr)) AS variant
 FROM p GROUP BY day
 """
+
+
+def artist_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog artists recorded under more than one name, with each name's record count."""
+    return audits.artist_name_variants(_read(spark, root, "song_catalog"))
+
+
+ARTIST_NAME_VARIANTS_SQL = """
+WITH per_name AS (SELECT artist_id, artist_name, COUNT(*) AS records FROM song_catalog GROUP BY ALL),
+names AS (SELECT artist_id, COUNT(*) AS names FROM per_name GROUP BY artist_id HAVING COUNT(*) > 1)
+SELECT artist_id, artist_name, records, names FROM per_name JOIN names USING (artist_id)
+"""

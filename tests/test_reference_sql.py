@@ -48,6 +48,7 @@ CASES = [
     (audits.songs_never_played, audits.SONGS_NEVER_PLAYED_SQL),
     (audits.orphan_keys, audits.ORPHAN_KEYS_SQL),
     (audits.title_variant_matches, audits.TITLE_VARIANT_MATCHES_SQL),
+    (audits.artist_name_variants, audits.ARTIST_NAME_VARIANTS_SQL),
     (warehouse.plays_by_weekday_hour_gender, warehouse.PLAYS_BY_WEEKDAY_HOUR_GENDER_SQL),
 ]
 

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadence.functions.calendar import calendar_parts
-from cadence.functions.keys import sparse_id
 from cadence.operators.conform import Field, conform
 from cadence.operators.joins import equi_join
+from cadence.operators.keys import dense_ids
 from cadence.sources.jsonpaths import extract_by_paths
 
 TEXT = 256
@@ -98,9 +98,12 @@ def songplays_rows(events: DataFrame, songs: DataFrame) -> DataFrame:
 
 
 def songplays(events: DataFrame, songs: DataFrame, id_offset: int = 0) -> DataFrame:
-    """The warehouse fact with a unique, non-negative ``songplay_id`` above ``id_offset``."""
-    rows = songplays_rows(events, songs)
-    return rows.select(sparse_id(id_offset).alias("songplay_id"), *rows.columns)
+    """The warehouse fact with an identity key: ``songplay_id`` runs from ``id_offset`` with no gaps.
+
+    The numbering is deterministic (it does not change with partitioning or
+    recomputation) and is computed per hash bucket, never in one task.
+    """
+    return dense_ids(songplays_rows(events, songs), "songplay_id", start=id_offset)
 
 
 def users(events: DataFrame) -> DataFrame:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from cadence.operators.keys import dense_ids
 from cadence.operators.runs import change_points, runs
 
 SCHEMA = "user string, ts bigint, sid bigint, item bigint, level string"
@@ -50,3 +52,13 @@ def test_runs_cover_each_stretch(spark):
     got = sorted(tuple(r) for r in runs(df, "user", ORDER, "level", bucket_ms=1_000).collect())
     assert got == [("u", "free", 10, 30), ("u", "free", 9_000, None), ("u", "paid", 30, 9_000),
                    ("v", "paid", 7, None)]
+
+
+def test_dense_ids_are_gapless_and_partition_free(spark):
+    df = spark.range(5000).select((F.col("id") * 7 % 1000).alias("a"), (F.col("id") % 13).alias("b"))
+    df = df.distinct()
+    n = df.count()
+    one = {(r.a, r.b): r.k for r in dense_ids(df, "k", start=100, buckets=16).collect()}
+    assert sorted(one.values()) == list(range(100, 100 + n))
+    other = {(r.a, r.b): r.k for r in dense_ids(df.repartition(7), "k", start=100, buckets=16).collect()}
+    assert other == one

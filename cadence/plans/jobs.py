@@ -308,7 +308,11 @@ def period_backfill(spark: SparkSession, log_paths, staged_songs: DataFrame,
     raw = read_json(spark, log_paths, LOG_SCHEMA, file_path_column="log_file")
     rows = gated_fact_rows(raw, staged_songs, json_paths, keep=("log_file",))
     sliced = rows.withColumn("load_date", file_date(F.col("log_file"))).drop("log_file")
-    store.replace_slices(table, sliced, ["load_date"])
+    # One slice per day glob: spread each day over its share of the write tasks without
+    # an extra pass to count the days.
+    days = 1 if isinstance(log_paths, str) else max(1, len(log_paths))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    store.replace_slices(table, sliced, ["load_date"], spread=max(1, tasks // days))
     return store.read(table, gated.SONGPLAYS_SCHEMA + ", load_date date")
 
 

@@ -91,7 +91,8 @@ def _session_step(gap_ms: int):
 def gap_sessions_stream(spark: SparkSession, glob: str, sink: str, checkpoint: str, *,
                         gap_ms: int = GAP_MS, lateness: str = "5 days",
                         max_files_per_trigger: int | None = None,
-                        available_now: bool = True) -> StreamingQuery:
+                        available_now: bool = True,
+                        state_partitions: int | None = None) -> StreamingQuery:
     """Stream listener sessions (``gap_ms`` of inactivity ends one) into a Parquet sink.
 
     Repeated lines are dropped within the watermark first. Each micro-batch's
@@ -112,7 +113,7 @@ def gap_sessions_stream(spark: SparkSession, glob: str, sink: str, checkpoint: s
 
     writer = (sessions.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
-    return run(writer, available_now)
+    return run(writer, available_now, state_partitions)
 
 
 def read_sessions(spark: SparkSession, sink: str, gap_ms: int = GAP_MS) -> DataFrame:

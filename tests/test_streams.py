@@ -83,3 +83,14 @@ def test_hourly_and_sessions_equal_batch_after_restart(spark, workdir):
     assert hourly == {(2, 2, 1), (0, 1, 1), (1, 1, 1)}
     got = sorted((r.user_id, r.events, r.plays) for r in sessions.read_sessions(spark, f"{workdir}/s").collect())
     assert got == [("1", 2, 2), ("2", 1, 1), ("2", 1, 1), ("3", 1, 0)]
+
+
+def test_state_partitions_apply_to_the_stream_only(spark, workdir):
+    land, sink, ckpt = f"{workdir}/land", f"{workdir}/sink", f"{workdir}/ckpt"
+    _land(land, log_records())
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    logs.hourly_plays_stream(spark, f"{land}/log_data/*/*/*.json", sink, ckpt, state_partitions=3)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    offsets = os.path.join(ckpt, "offsets")
+    first = open(os.path.join(offsets, "0"), encoding="utf-8").read()
+    assert '"spark.sql.shuffle.partitions":"3"' in first

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import random
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cadence.operators.keys import dense_ids
+from cadence.operators.ranking import top_k_per_group
 from cadence.operators.runs import change_points, runs
 
 SCHEMA = "user string, ts bigint, sid bigint, item bigint, level string"
@@ -62,3 +65,16 @@ def test_dense_ids_are_gapless_and_partition_free(spark):
     assert sorted(one.values()) == list(range(100, 100 + n))
     other = {(r.a, r.b): r.k for r in dense_ids(df.repartition(7), "k", start=100, buckets=16).collect()}
     assert other == one
+
+
+def test_two_phase_top_k_per_group_is_exact(spark):
+    rng = random.Random(11)
+    rows = [(g, f"a{i:04d}", rng.randint(0, 30)) for g in range(3) for i in range(800)]
+    df = spark.createDataFrame(rows, "g int, artist string, plays int")
+    got = top_k_per_group(df, ["g"], [F.col("plays").desc(), F.col("artist").asc()], 5, spread=16)
+    found = sorted((r.g, r["rank"], r.artist, r.plays) for r in got.collect())
+    want = []
+    for g in range(3):
+        best = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))[:5]
+        want += [(g, i + 1, r[1], r[2]) for i, r in enumerate(best)]
+    assert found == sorted(want)

@@ -197,3 +197,15 @@ def test_reset_creates_empty_tables_and_sql_loads(spark, workdir):
     assert loaded.count() == 3
     views = store.register({"users": gated.USERS_SCHEMA})
     assert spark.sql("SELECT COUNT(*) FROM users").first()[0] == views["users"].count()
+
+
+def test_partitioned_writes_spread_few_values_over_tasks(spark, workdir):
+    store = TableStore(spark, f"{workdir}/spread")
+    df = spark.range(4000).select((F.col("id") % 2).alias("month"), F.col("id"))
+    store.overwrite("t", df, partition_by=["month"], sort_by=["id"])
+    for month in (0, 1):
+        part = os.path.join(store.path("t"), f"month={month}")
+        files = [f for f in os.listdir(part) if f.endswith(".parquet")]
+        assert len(files) > 1
+    back = store.read("t", "id bigint, month bigint")
+    assert back.count() == 4000 and back.select("id").distinct().count() == 4000

@@ -1,4 +1,4 @@
-"""Change points and runs, split into time buckets, equal a plain ordered scan per key."""
+"""Bucketed operators equal their single-task forms: change points, runs, dense ids and top-k."""
 
 from __future__ import annotations
 

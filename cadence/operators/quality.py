@@ -7,6 +7,7 @@ Every check over a table is one aggregation pass; only the check outcomes
 from __future__ import annotations
 
 import operator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -112,30 +113,32 @@ class Check:
 REPORT_SCHEMA = "check_id bigint, measure bigint, status string, passed boolean"
 
 
-def run_checks(spark: SparkSession, checks: list[Check]) -> DataFrame:
-    """Run checks in ``check_id`` order against the session's tables and report each outcome.
+def _evaluate(spark: SparkSession, check: Check) -> tuple:
+    compare = COMPARATORS.get(check.comparison)
+    if compare is None:
+        return (check.check_id, None, "unsupported", False)
+    first = spark.sql(check.test_sql).limit(1).collect()
+    if not first:
+        return (check.check_id, None, "no rows", False)
+    measure = first[0][0]
+    if measure is None:
+        return (check.check_id, None, "null", False)
+    status = "passed" if compare(measure, check.value) else "failed"
+    return (check.check_id, int(measure), status, status == "passed")
+
+
+def run_checks(spark: SparkSession, checks: list[Check], parallel: int = 4) -> DataFrame:
+    """Run checks against the session's tables and report each outcome in ``check_id`` order.
 
     An unsupported comparison is reported without running its SQL. Otherwise
     the measure is the first value of the first row: no row gives 'no rows', a
     NULL gives 'null', else 'passed' or 'failed'. Each check's query is planned
-    by Spark and returns one value to the driver (``limit(1)``).
+    by Spark and returns one value to the driver (``limit(1)``). Checks are
+    independent, so up to ``parallel`` of them run as concurrent Spark jobs.
     """
-    rows = []
-    for check in sorted(checks, key=lambda c: c.check_id):
-        compare = COMPARATORS.get(check.comparison)
-        if compare is None:
-            rows.append((check.check_id, None, "unsupported", False))
-            continue
-        first = spark.sql(check.test_sql).limit(1).collect()
-        if not first:
-            rows.append((check.check_id, None, "no rows", False))
-            continue
-        measure = first[0][0]
-        if measure is None:
-            rows.append((check.check_id, None, "null", False))
-            continue
-        status = "passed" if compare(measure, check.value) else "failed"
-        rows.append((check.check_id, int(measure), status, status == "passed"))
+    ordered = sorted(checks, key=lambda c: c.check_id)
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        rows = list(pool.map(lambda c: _evaluate(spark, c), ordered))
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 

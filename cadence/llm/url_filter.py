@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadence.llm.columns import lower_ascii, named
+from cadence.llm.columns import lower_ascii, named, unused
 
 RESULTS = ("host", "path", "rule", "verdict")
 PROBES = 4
@@ -87,12 +87,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url",
     mask = _mask(F.col("key"))
     possible = candidates.where(block.bitwiseAND(mask) == mask).drop("key")
 
+    (best,) = unused(pages, "best")
     listed = rules.select(F.col("host").alias("rule_host"), F.col("path").alias("rule_path"), "verdict")
     rule = F.concat("rule_host", "rule_path")
     decided = possible.join(listed, ["rule_host", "rule_path"]).groupBy("host", "path").agg(
         F.max(F.struct(F.char_length(rule).alias("length"), F.char_length("rule_host").alias("hosts"),
-                       "verdict", rule.alias("rule"))).alias("best"))
-    kept = [c for c in pages.columns if c not in ("host", "path", "best")]
+                       "verdict", rule.alias("rule"))).alias(best))
+    kept = [c for c in pages.columns if c not in ("host", "path")]
     return pages.join(decided, ["host", "path"], "left").select(
-        *[named(c) for c in kept], "host", "path", F.col("best.rule").alias("rule"),
-        F.coalesce("best.verdict", F.lit("allow")).alias("verdict"))
+        *[named(c) for c in kept], "host", "path", F.col(f"{best}.rule").alias("rule"),
+        F.coalesce(f"{best}.verdict", F.lit("allow")).alias("verdict"))

@@ -59,12 +59,11 @@ def runs(events: DataFrame, key: str, order: list[str], value: str, time_ms: str
     the next run starts (NULL for the last run). The window that pairs each
     start with the next one runs over run starts only, not over events.
     """
+    cols = [*order, value]
     firsts = events.groupBy(key).agg(
-        F.min_by(F.struct(F.col(time_ms).alias("start_ms"), F.col(value).alias("v")),
-                 _order_struct(order)).alias("f")
-    ).select(key, F.col("f.v").alias(value), F.col("f.start_ms").alias("start_ms"))
-    changes = change_points(events, key, order, value, time_ms, bucket_ms).select(
-        key, value, F.col(time_ms).alias("start_ms"))
-    starts = firsts.unionByName(changes)
-    w = Window.partitionBy(key).orderBy("start_ms")
-    return starts.withColumn("next_start_ms", F.lead("start_ms").over(w))
+        F.min_by(F.struct(*cols), _order_struct(order)).alias("f")).select(key, *[f"f.{c}" for c in cols])
+    changes = change_points(events, key, order, value, time_ms, bucket_ms).select(key, *cols)
+    # All order columns decide between runs that start in the same millisecond.
+    w = Window.partitionBy(key).orderBy(*order)
+    return firsts.unionByName(changes).select(
+        key, value, F.col(time_ms).alias("start_ms"), F.lead(time_ms).over(w).alias("next_start_ms"))

@@ -133,15 +133,32 @@ class TableStore:
 
         The new rows are written in full to a fresh sibling folder, optionally
         checked there (``check(staged_df)`` raises to refuse them), and only
-        then copied over the table. If anything before the copy fails, the
-        table keeps its old rows.
+        then moved into the table's place. If anything fails, the table keeps its
+        old rows. The folder that held them stays beside the new rows' former one.
         """
         staged = f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").parquet(staged)
         fresh = self.spark.read.schema(schema).parquet(staged)
         if check is not None:
             check(fresh)
-        fresh.write.mode("overwrite").parquet(self.path(name))
+        self._swap(staged, self.path(name))
+
+    def _swap(self, fresh: str, current: str) -> None:
+        """Move a finished folder to ``current``, whose old content moves aside, or back if that fails."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path
+        new, table, old = path(fresh), path(current), path(f"{fresh}-replaced")
+        files = table.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        replaced = files.exists(table)
+        if replaced and not files.rename(table, old):
+            raise OSError(f"cannot move {current} aside")
+        moved = False
+        try:
+            moved = files.rename(new, table)
+        finally:
+            if replaced and not moved:
+                files.rename(old, table)
+        if not moved:
+            raise OSError(f"cannot move {fresh} to {current}")
 
     def max_value(self, name: str, column: str, schema: T.StructType | str):
         """Largest stored value of ``column`` (one aggregate), or None for an empty table."""

@@ -236,7 +236,8 @@ def reset_gated(store: TableStore, json_paths: Sequence[str]) -> None:
     store.reset(gated_schemas(json_paths))
 
 
-def load_dimension(store: TableStore, name: str, rows: DataFrame | str, append: bool = True) -> DataFrame:
+def load_dimension(store: TableStore, name: str, rows: DataFrame | str, append: bool = True,
+                   guard_nulls: bool = True) -> DataFrame:
     """Append ``rows`` to a gated dimension (or truncate and reload it), then require it non-empty.
 
     ``rows`` is a DataFrame or the text of a Spark SQL query over the
@@ -249,7 +250,8 @@ def load_dimension(store: TableStore, name: str, rows: DataFrame | str, append:
         rows = store.spark.sql(rows)
     schema = GATED_SCHEMAS[name]
     rows = materialize(positional(rows, schema))
-    _reject_nulls(rows, name, gated.NOT_NULL[name])
+    if guard_nulls:
+        _reject_nulls(rows, name, gated.NOT_NULL[name])
     if append:
         store.append(name, rows)
     else:
@@ -296,23 +298,25 @@ def gated_fact_rows(raw_logs: DataFrame, staged_songs: DataFrame, json_paths: Se
 
 
 def period_backfill(spark: SparkSession, log_paths, staged_songs: DataFrame,
-                    json_paths: Sequence[str], store: TableStore, table: str = "songplays") -> DataFrame:
+                    json_paths: Sequence[str], store: TableStore, table: str = "songplays",
+                    days: Sequence[dt.date] = ()) -> DataFrame:
     """Rebuild the gated fact's ``load_date`` slices for the files in ``log_paths``.
 
     ``load_date`` is the date in each row's file name, so late rows stay in the
-    slice of the file that brought them. Only the slices present in the new
-    rows are replaced; every other day is left untouched, and repeating a day
-    rewrites it with the same rows.
+    slice of the file that brought them. The slices present in the new rows are
+    replaced, and so are those of ``days``, which end up empty when their files hold
+    no plays any more. Every other day is left untouched.
     """
     use_utc(spark)
     raw = read_json(spark, log_paths, LOG_SCHEMA, file_path_column="log_file")
     rows = gated_fact_rows(raw, staged_songs, json_paths, keep=("log_file",))
-    sliced = rows.withColumn("load_date", file_date(F.col("log_file"))).drop("log_file")
-    # One slice per day glob: spread each day over its share of the write tasks without
-    # an extra pass to count the days.
-    days = 1 if isinstance(log_paths, str) else max(1, len(log_paths))
+    name = F.substring_index("log_file", "/", -1)
+    sliced = materialize(rows.withColumn("load_date", file_date(name)).drop("log_file"))
+    found = {r.load_date for r in sliced.select("load_date").distinct().collect()}
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    store.replace_slices(table, sliced, ["load_date"], spread=max(1, tasks // days))
+    store.replace_slices(table, sliced, ["load_date"], spread=max(1, tasks // max(1, len(found))))
+    for day in set(days) - found:
+        store.overwrite(f"{table}/load_date={day}", spark.createDataFrame([], gated.SONGPLAYS_SCHEMA))
     return store.read(table, gated.SONGPLAYS_SCHEMA + ", load_date date")
 
 

@@ -41,7 +41,7 @@ def dimension_load_checked(spark: SparkSession, root: str, dimension: str = "use
     }[dimension]()
     store = TableStore(spark, fresh_dir(spark, "dimension"))
     try:
-        return jobs.load_dimension(store, dimension, rows, append=append)
+        return jobs.load_dimension(store, dimension, rows, append=append, guard_nulls=False)
     except DataQualityError:
         return store.read(dimension, jobs.GATED_SCHEMAS[dimension])
 

@@ -86,7 +86,8 @@ def read_json_by_paths(spark: SparkSession, paths: str | Sequence[str], json_pat
 
     Top-level keys are parsed once per line with ``from_json`` (values as
     text); other paths (nested keys, array indexes) use ``get_json_object``. A
-    path that finds nothing gives NULL.
+    path that finds nothing gives NULL. Blank lines are skipped, and a line that is
+    not JSON fails the load.
     """
     if len(json_paths) != len(names):
         raise ValueError(f"{len(json_paths)} paths for {len(names)} columns")
@@ -98,7 +99,8 @@ def read_json_by_paths(spark: SparkSession, paths: str | Sequence[str], json_pat
         raise
     keys = [top_level_key(p) for p in json_paths]
     top = sorted({k for k in keys if k is not None})
-    parsed = lines.select(F.col("value"), F.from_json("value", string_schema(top)).alias("_r"))
+    parsed = lines.where(F.trim("value") != "").select(
+        "value", F.from_json("value", string_schema(top), {"mode": "FAILFAST"}).alias("_r"))
     cols = []
     for path, key, name in zip(json_paths, keys, names):
         if key is not None:

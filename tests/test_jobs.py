@@ -134,6 +134,18 @@ def test_period_backfill_replaces_only_its_day(spark, workdir):
                       for p in fs if "2018-12-31" in r}
 
 
+def test_backfill_under_a_dated_folder_and_of_a_day_that_lost_its_plays(spark, workdir):
+    write_files(f"{workdir}/export-2024-05-01")
+    root = f"{workdir}/export-2024-05-01/log_data"
+    staged, store = gated.staging_songs(songs_frame(spark)), TableStore(spark, f"{workdir}/fact")
+    days = [dt.date(2018, 11, 11), dt.date(2018, 12, 31)]
+    loaded = jobs.period_backfill(spark, [jobs.day_files(root, d) for d in days], staged, JSON_PATHS, store)
+    slices = {r.load_date: r["count"] for r in loaded.groupBy("load_date").count().collect()}
+    assert set(slices) == set(days)
+    again = jobs.period_backfill(spark, f"{root}/none/*.json", staged, JSON_PATHS, store, days=days[:1])
+    assert {r.load_date: r["count"] for r in again.groupBy("load_date").count().collect()} == {days[1]: slices[days[1]]}
+
+
 def test_landed_windows_partition_the_files(spark, workdir):
     logs = logs_frame(spark)
     files = sorted({r.log_file for r in logs.select("log_file").collect()})

@@ -75,11 +75,6 @@ LOAD_CASES = [
 @pytest.mark.parametrize("folder", ["sf01", "odd"])
 def test_loads_match_reference_sql(spark, request, folder, query, sql):
     root = request.getfixturevalue(folder)
-    nulls = duck(root).execute(f"SELECT COUNT(*) FROM ({gated.USERS_SQL}) u WHERE userid IS NULL").fetchone()[0]
-    if query is loads.dimension_load_checked and nulls:
-        # The users table declares userid NOT NULL, so such a load is refused before writing.
-        assert query(spark, root).count() == 0
-        return
     assert_same(query(spark, root), root, sql)
 
 

@@ -78,3 +78,12 @@ def test_two_phase_top_k_per_group_is_exact(spark):
         best = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))[:5]
         want += [(g, i + 1, r[1], r[2]) for i, r in enumerate(best)]
     assert found == sorted(want)
+
+
+def test_runs_that_start_in_one_millisecond_follow_all_order_columns(spark):
+    hour = 3_600_000
+    rows = [(1, hour - 1, 0, "free"), (1, hour, 1, "paid"), (1, hour, 2, "free")]
+    events = spark.createDataFrame(rows, "k int, ts long, item int, level string")
+    got = runs(events, "k", ["ts", "item"], "level").collect()
+    assert sorted((r.start_ms, r.next_start_ms or 0, r.level) for r in got) == [
+        (hour - 1, hour, "free"), (hour, 0, "free"), (hour, hour, "paid")]

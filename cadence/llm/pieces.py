@@ -23,8 +23,8 @@ from cadence.llm.batches import with_batch_columns
 from cadence.llm.columns import text_or_empty
 
 SPACE = "▁"  # stands for a space in pieces
-# Encoded stretches of text that a task remembers before it starts anew.
-REMEMBERED = 600_000
+# Encoded stretches of text, and pairs of pieces, that a worker remembers before it starts anew.
+REMEMBERED = 200_000
 
 
 class PieceEncoder(dict):
@@ -81,6 +81,8 @@ class PieceEncoder(dict):
     def compatible(self, before: int | None, piece: int) -> bool:
         """Whether ``piece`` may follow ``before`` (None: begin a stretch)."""
         texts = [self.texts[i] for i in (before, piece) if i is not None]
+        if len(self.neighbours) >= REMEMBERED:
+            self.neighbours.clear()
         self.neighbours[before, piece] = fits = self.merged("".join(texts)) == texts
         return fits
 

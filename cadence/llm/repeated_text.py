@@ -9,6 +9,10 @@ whole. What is left are the edges of repeated passages. Their suffixes are put
 into order: sampled splitters deal them into ranges by the leading bytes of their
 anchor, and each range is sorted by multikey quicksort, which leaves equal suffixes
 next to each other. Equal anchors never lie on both sides of a splitter.
+
+A passage that very many documents quote has as many different surroundings. Its
+anchor would fill one range, so the suffixes of such anchors are compared by hash,
+each on its own, and spread over all tasks.
 """
 
 from __future__ import annotations
@@ -221,8 +225,26 @@ def _repeats_at_edges(texts: DataFrame, length: int) -> DataFrame:
             .mapInArrow(sort, "anchor long, run long, first long, last long"))
 
 
+def _repeats_in_crowds(texts: DataFrame, length: int) -> DataFrame:
+    """The same as ``_repeats_at_edges``, for anchors with more run texts than one task should hold."""
+    suffix = F.substring("text", F.col("place") + 1, F.lit(length))
+    # Two hashes with different seeds: 128 bits tell the suffixes of any corpus apart.
+    suffixes = (texts.select("anchor", "run", "copies", "text", F.explode(
+                    F.sequence(F.lit(0), F.octet_length("text") - length)).alias("place"))
+                .select("anchor", "run", "copies", "place",
+                        F.xxhash64(suffix).alias("h1"), F.xxhash64(F.lit(1), suffix).alias("h2")))
+    repeated = suffixes.groupBy("h1", "h2").agg(F.sum("copies").alias("times")).where("times > 1")
+    places = suffixes.join(repeated, ["h1", "h2"], "left_semi").groupBy("anchor", "run").agg(
+        F.array_sort(F.collect_set("place")).alias("places"))
+    # Places that follow each other are equally far from their rank.
+    return (places.select("anchor", "run", F.posexplode("places").alias("rank", "place"))
+            .groupBy("anchor", "run", F.col("place") - F.col("rank"))
+            .agg(F.min("place").cast("long").alias("first"), F.max("place").cast("long").alias("last"))
+            .select("anchor", "run", "first", "last"))
+
+
 def drop_repeated_text(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", length: int = 200,
-                       filter_bits: int = 1 << 28) -> DataFrame:
+                       filter_bits: int = 1 << 28, crowd: int = 1000) -> DataFrame:
     """Remove every byte inside a string of ``length`` bytes that starts anywhere else in the corpus too.
 
     Texts are UTF-8 bytes. A repeat may lie in the same document and overlap itself,
@@ -232,7 +254,8 @@ def drop_repeated_text(docs: DataFrame, text: str = "text", doc_id: str = "doc_i
     ``n_spans`` (removed stretches).
 
     A null text equals an empty one. Repeated rows are copies of each other. An empty
-    table gives no rows. ``length`` must be at least 8.
+    table gives no rows. ``length`` must be at least 8. One task sorts the texts around
+    an anchor if there are at most ``crowd``; the result does not depend on it.
     """
     results = ("kept", "n_bytes", "n_removed", "n_spans")
     docs = docs.drop(*(set(results) - {text, doc_id}))
@@ -245,7 +268,10 @@ def drop_repeated_text(docs: DataFrame, text: str = "text", doc_id: str = "doc_i
         runs.groupBy("anchor").agg(F.count("*").alias("runs"), (F.min("run") != F.max("run")).alias("mixed"))
         .where("runs > 1").select("anchor", "mixed"), "repeated-text")
     wanted = _anchor_filter(shared.where("mixed").select("anchor"), filter_bits)
-    edges = _repeats_at_edges(_edge_texts(texts, length, wanted), length)
+    around = materialize(_edge_texts(texts, length, wanted), "repeated-text")
+    crowded = around.groupBy("anchor").count().where(F.col("count") > crowd).select("anchor")
+    edges = _repeats_at_edges(around.join(crowded, "anchor", "left_anti"), length).union(
+        _repeats_in_crowds(around.join(crowded, "anchor", "left_semi"), length))
     found = runs.join(shared, "anchor")
     whole = found.where("not mixed").select(
         "doc", F.col("start").alias("first"), (F.col("start") + F.col("suffixes") - 1).alias("last"))

@@ -72,13 +72,14 @@ def without_repeats(texts, length):
 
 
 @pytest.mark.parametrize("length", [8, 20, 50])
-def test_repeated_text(spark, length):
+@pytest.mark.parametrize("crowd", [0, 3, 1000])
+def test_repeated_text(spark, length, crowd):
     dice = random.Random(length)
     pieces = ["".join(dice.choices("abé ", k=dice.randint(1, 3 * length))) for _ in range(12)]
     texts = ["".join(dice.choices(pieces, k=dice.randint(0, 5))) + "".join(dice.choices("abcdefg", k=dice.randint(0, 90)))
              for _ in range(60)] + [None, "", "z" * (3 * length), "y" * length, "y" * (length - 1)]
     got = {r.doc_id: (bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans)
-           for r in drop_repeated_text(table(spark, texts), length=length).collect()}
+           for r in drop_repeated_text(table(spark, texts), length=length, crowd=crowd).collect()}
     expected = without_repeats([(t or "").encode() for t in texts], length)
     assert got == dict(enumerate(expected, 1))
 

@@ -7,10 +7,15 @@ Every check over a table is one aggregation pass; only the check outcomes
 from __future__ import annotations
 
 import operator
+import re
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,6 +51,24 @@ def null_counts(tables: dict[str, DataFrame], columns: dict[str, list[str]]) ->
                       (F.col("null_rows") > 0).alias("rejected"))
 
 
+def require_values(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
+    """``df``, made to fail the job that writes it if one of ``columns`` holds a NULL."""
+    return df.withColumns({c: F.coalesce(F.col(c), F.raise_error(F.lit(f"{table}: NULL in NOT NULL column {c}")))
+                           for c in columns})
+
+
+@contextmanager
+def refused_nulls() -> Iterator[None]:
+    """Turn the failure of a job over ``require_values`` rows into a ``DataQualityError``."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as err:
+        refused = re.search(r"\w+: NULL in NOT NULL column \w+", str(err))
+        if refused is None:
+            raise
+        raise DataQualityError(refused[0]) from err
+
+
 def rejected_tables(counts: DataFrame) -> set[str]:
     """Names of tables with a rejected column, from a ``null_counts`` result (a few rows)."""
     return {r.table_name for r in counts.where("rejected").select("table_name").distinct().collect()}

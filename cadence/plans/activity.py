@@ -8,7 +8,7 @@ Days, hours and weeks are UTC.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.functions.calendar import millis_to_timestamp, utc_date
@@ -90,6 +90,55 @@ def session_summary(logs: DataFrame) -> DataFrame:
     )
 
 
+# Pages that show how far a session went, by stage.
+SESSION_STAGES = {
+    "play": [PLAY_PAGE],
+    "upgrade": ["Upgrade", "SubmitUpgrade"],
+    "cancellation": ["Cancel", "CancelConfirm"],
+}
+
+
+def listener_session_funnel(logs: DataFrame) -> DataFrame:
+    """How many sessions reach a play, an upgrade or a cancellation page, and their share of all sessions.
+
+    Stages are independent of each other. Without any session the shares are NULL.
+    """
+    reached = logs.where(F.col("sessionId").isNotNull()).groupBy("sessionId").agg(
+        *[F.bool_or(F.col("page").isin(pages)).alias(stage) for stage, pages in SESSION_STAGES.items()])
+    totals = reached.agg(F.count(F.lit(1)).alias("total"), *[F.count_if(stage).alias(stage) for stage in SESSION_STAGES])
+    stages = F.array(*[F.struct(F.lit(stage).alias("stage"), F.col(stage).alias("sessions"))
+                       for stage in SESSION_STAGES])
+    return totals.select("total", F.inline(stages)).select(
+        "stage", "sessions", F.try_divide("sessions", "total").alias("share"))
+
+
+def concurrent_sessions(logs: DataFrame) -> DataFrame:
+    """Per listener: sessions, the most that were open at one moment, and the first such moment.
+
+    A session is open from its first to its last event, both included. Openings and
+    closings are summed up within each day first and the days' balances added
+    afterwards, so a listener with very many sessions is spread over tasks.
+    """
+    sessions = (logs.where(listener().isNotNull() & F.col("sessionId").isNotNull() & F.col("ts").isNotNull())
+                .groupBy(F.col("userId").cast("int").alias("user_id"), "sessionId")
+                .agg(F.min("ts").alias("opened"), F.max("ts").alias("closed")))
+    changes = (sessions.select("user_id", F.explode(F.array(
+                   F.struct(F.col("opened").alias("at"), F.lit(1).alias("change")),
+                   F.struct((F.col("closed") + 1).alias("at"), F.lit(-1).alias("change")))).alias("c"))
+               .groupBy("user_id", F.floor(F.col("c.at") / DAY_MS).alias("day"), F.col("c.at").alias("at"))
+               .agg(F.sum("c.change").alias("change"), F.count_if(F.col("c.change") > 0).alias("opened")))
+    days = changes.groupBy("user_id", "day").agg(F.sum("change").alias("balance"))
+    earlier = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("user_id", "day", F.coalesce(F.sum("balance").over(earlier), F.lit(0)).alias("carried"))
+    within = Window.partitionBy("user_id", "day").orderBy("at")
+    moments = changes.withColumn("open", F.sum("change").over(within)).join(days, ["user_id", "day"])
+    peaks = moments.groupBy("user_id").agg(
+        F.sum("opened").alias("sessions"),
+        F.max(F.struct((F.col("open") + F.col("carried")).alias("open"), (-F.col("at")).alias("back"))).alias("peak"))
+    return peaks.select("user_id", "sessions", F.col("peak.open").alias("peak_sessions"),
+                        millis_to_timestamp(-F.col("peak.back")).alias("peak_at"))
+
+
 def _latest_order() -> F.Column:
     return F.struct("ts", "sessionId", "itemInSession")
 

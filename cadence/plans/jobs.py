@@ -30,9 +30,7 @@ from cadence.sources.files import (
     read_json_by_paths,
     read_prefix,
     render_period,
-    string_schema,
 )
-from cadence.sources.jsonpaths import top_level_key
 from cadence.sources.tables import LOG_SCHEMA, SONG_SCHEMA
 
 # Keys of a raw song record.
@@ -43,12 +41,10 @@ class StagingError(ValueError):
     """Staged rows break a staging rule; nothing was written."""
 
 
-def _reject_nulls(df: DataFrame, table: str, columns: Sequence[str]) -> None:
-    counts = quality.null_counts({table: df}, {table: list(columns)})
-    bad = counts.where("rejected").collect()
-    if bad:
-        cols = ", ".join(f"{r.column_name} ({r.null_rows} rows)" for r in bad)
-        raise quality.DataQualityError(f"{table}: NULL in NOT NULL column {cols}")
+def _append_checked(store: TableStore, name: str, rows: DataFrame, columns: Sequence[str]) -> None:
+    """Append ``rows``, whose ``columns`` must not be NULL; a refused load adds nothing."""
+    with quality.refused_nulls():
+        store.append(name, quality.require_values(rows, name, columns))
 
 
 # ---------------------------------------------------------------- warehouse
@@ -73,10 +69,9 @@ def warehouse_load(spark: SparkSession, log_paths, song_paths, json_paths: Seque
                    store: TableStore) -> DataFrame:
     """Stage with cleansing, then append the fact, users, songs, artists and time in that order.
 
-    The fact's identity key continues above the stored maximum. Rows for each
-    table are materialized in the shared checkpoint folder, their NOT NULL
-    columns checked, and only then appended; a failure stops the run and
-    leaves earlier tables as written. A rerun over the same files appends
+    The fact's identity key continues above the stored maximum. NOT NULL columns
+    are checked while a table is written, and a write that fails adds no rows; it
+    stops the run and leaves earlier tables as written. A rerun over the same files appends
     every row again. Returns the stored fact.
     """
     use_utc(spark)
@@ -94,9 +89,7 @@ def warehouse_load(spark: SparkSession, log_paths, song_paths, json_paths: Seque
         ("time", lambda: warehouse.time(events), warehouse.TIME_SCHEMA),
     ]
     for name, build, schema in tables:
-        rows = materialize(positional(build(), schema))
-        _reject_nulls(rows, name, warehouse.NOT_NULL[name])
-        store.append(name, rows)
+        _append_checked(store, name, positional(build(), schema), warehouse.NOT_NULL[name])
     return store.read("songplays", warehouse.SONGPLAYS_SCHEMA)
 
 
@@ -242,51 +235,53 @@ def load_dimension(store: TableStore, name: str, rows: DataFrame | str, append:
 
     ``rows`` is a DataFrame or the text of a Spark SQL query over the
     session's tables; its columns bind to the table's by position. NOT NULL
-    columns are checked on the new rows before anything is written. A reload
-    is staged in full first, so a failure leaves the old rows. The check
+    columns are checked while the new rows are written, and a write that fails
+    adds none. A reload is staged in full first, so a failure leaves the old rows. The check
     afterwards passes on old rows even when there were no new ones.
     """
     if isinstance(rows, str):
         rows = store.spark.sql(rows)
     schema = GATED_SCHEMAS[name]
-    rows = materialize(positional(rows, schema))
-    if guard_nulls:
-        _reject_nulls(rows, name, gated.NOT_NULL[name])
-    if append:
-        store.append(name, rows)
-    else:
-        store.reload(name, rows, schema)
+    rows = quality.require_values(positional(rows, schema), name, gated.NOT_NULL[name] if guard_nulls else ())
+    with quality.refused_nulls():
+        if append:
+            store.append(name, rows)
+        else:
+            store.reload(name, rows, schema)
     stored = store.read(name, schema)
     quality.require_rows(stored, name)
     return stored
 
 
 def gated_load(spark: SparkSession, log_paths, song_paths, json_paths: Sequence[str],
-               store: TableStore) -> DataFrame:
+               store: TableStore, checks: Sequence[quality.Check] = ()) -> DataFrame:
     """Gated run: replace staging, append the fact, check it, then load and check each dimension.
 
     Any failed check raises and stops the run; the dimensions load only after
-    the fact's checks pass. Returns the stored fact.
+    the fact's checks pass. At the end the configured ``checks`` run on the stored
+    tables, and the job fails if one of them does not pass. Returns the stored fact.
     """
     use_utc(spark)
     gated_stage(spark, log_paths, song_paths, json_paths, store)
     events = store.read("staging_events", _staging_events_schema(json_paths))
     songs = store.read("staging_songs", _staging_songs_schema())
 
-    fact_rows = materialize(positional(gated.songplays(events, songs), gated.SONGPLAYS_SCHEMA))
-    _reject_nulls(fact_rows, "songplays", gated.NOT_NULL["songplays"])
-    store.append("songplays", fact_rows)
+    _append_checked(store, "songplays", positional(gated.songplays(events, songs), gated.SONGPLAYS_SCHEMA),
+                    gated.NOT_NULL["songplays"])
     fact = store.read("songplays", gated.SONGPLAYS_SCHEMA)
-    checks = gated.fact_checks(fact).first()
-    if not checks.passed:
+    found = gated.fact_checks(fact).first()
+    if not found.passed:
         raise quality.DataQualityError(
-            f"songplays checks failed: rows={checks.row_count}, "
-            f"null start_time={checks.null_start_time}, null userid={checks.null_userid}")
+            f"songplays checks failed: rows={found.row_count}, "
+            f"null start_time={found.null_start_time}, null userid={found.null_userid}")
 
     load_dimension(store, "users", gated.users(events))
     load_dimension(store, "songs", gated.songs(songs))
     load_dimension(store, "artists", gated.artists(songs))
     load_dimension(store, "time", gated.time(fact))
+    if checks:
+        store.register(GATED_SCHEMAS)
+        quality.enforce(quality.run_checks(spark, list(checks)))
     return store.read("songplays", gated.SONGPLAYS_SCHEMA)
 
 
@@ -399,14 +394,6 @@ def period_stage(spark: SparkSession, root: str, template: str, run_date: dt.dat
     """
     prefix = render_period(template, run_date)
     fields = gated.staging_event_fields(json_paths)
-    lines = read_json_by_paths_recursive(spark, prefix_glob(root, prefix), json_paths,
-                                         [f.name for f in fields])
+    lines = read_json_by_paths(spark, prefix_glob(root, prefix), json_paths,
+                               [f.name for f in fields], recursive=True)
     return gated.staging_events(lines, [f"$['{f.name}']" for f in fields])
-
-
-def read_json_by_paths_recursive(spark: SparkSession, glob: str, json_paths: Sequence[str],
-                                 names: Sequence[str]) -> DataFrame:
-    """``read_json_by_paths`` over every file found below the directories a glob matches."""
-    keys = [top_level_key(p) or f"_c{i}" for i, p in enumerate(json_paths)]
-    raw = read_json(spark, glob, string_schema(keys), recursive=True)
-    return raw.select(*[F.col(f"`{k}`").alias(n) for k, n in zip(keys, names)])

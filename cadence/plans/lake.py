@@ -16,6 +16,7 @@ from cadence.functions.calendar import calendar_parts, iso_utc_text, millis_to_t
 from cadence.functions.keys import sparse_id
 from cadence.functions.text import mentions
 from cadence.operators.joins import equi_join
+from cadence.operators.star import plays_by_time_and_gender
 
 PLAY_PAGE = "NextSong"
 
@@ -108,12 +109,7 @@ def plays_by_hour_gender(fact: DataFrame, users_: DataFrame, time_: DataFrame,
     Plain-equality joins: repeated users and time rows multiply rows, as in
     the stored tables. Each returned count is its group's full count.
     """
-    joined = (
-        fact.select("user_id", "start_time")
-        .join(users_.select("user_id", "gender"), "user_id")
-        .join(time_.select("start_time", "hour"), "start_time")
-    )
-    counts = joined.groupBy("hour", "gender").agg(F.count(F.lit(1)).alias("count"))
+    counts = plays_by_time_and_gender(fact, users_, time_, ["hour"])
     return counts.orderBy(F.col("hour").asc_nulls_last(), F.col("gender").asc_nulls_last()).limit(limit)
 
 

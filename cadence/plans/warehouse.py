@@ -16,6 +16,7 @@ from cadence.functions.calendar import calendar_parts
 from cadence.operators.conform import Field, conform
 from cadence.operators.joins import equi_join
 from cadence.operators.keys import dense_ids
+from cadence.operators.star import plays_by_time_and_gender
 from cadence.sources.jsonpaths import extract_by_paths
 
 TEXT = 256
@@ -148,12 +149,7 @@ def plays_by_weekday_hour_gender(fact: DataFrame, users_: DataFrame, time_: Data
     so a listener with two users rows counts twice. NULL gender is a group of
     its own and sorts last.
     """
-    joined = (
-        fact.select("user_id", "start_time")
-        .join(users_.select("user_id", "gender"), "user_id")
-        .join(time_.select("start_time", "weekday", "hour"), "start_time")
-    )
-    counts = joined.groupBy("weekday", "hour", "gender").agg(F.count(F.lit(1)).alias("count"))
+    counts = plays_by_time_and_gender(fact, users_, time_, ["weekday", "hour"])
     return counts.orderBy(
         F.col("weekday").asc_nulls_last(), F.col("hour").asc_nulls_last(),
         F.col("gender").asc_nulls_last(),

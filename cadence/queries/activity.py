@@ -39,6 +39,16 @@ def session_summary(spark: SparkSession, root: str) -> DataFrame:
     return activity.session_summary(_logs(spark, root))
 
 
+def listener_session_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions that reach a play, an upgrade or a cancellation page."""
+    return activity.listener_session_funnel(_logs(spark, root))
+
+
+def concurrent_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Per listener, the most sessions open at one moment: shared accounts and automated players."""
+    return activity.concurrent_sessions(_logs(spark, root))
+
+
 def user_listening_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per listener: plays, songs, sessions, first and last activity, latest level."""
     return activity.user_listening_profile(_logs(spark, root))
@@ -140,6 +150,28 @@ SELECT sessionId, max(userId) AS user_id, make_timestamp(min(ts) * 1000) AS star
 FROM ({EVENTS_SQL}) e GROUP BY sessionId
 """
 
+LISTENER_SESSION_FUNNEL_SQL = """
+SELECT stage, COUNT(DISTINCT sessionId) FILTER (WHERE list_contains(pages, page)) AS sessions,
+       COUNT(DISTINCT sessionId) FILTER (WHERE list_contains(pages, page))
+         / NULLIF(COUNT(DISTINCT sessionId), 0)::DOUBLE AS share
+FROM play_logs, (VALUES ('play', ['NextSong']), ('upgrade', ['Upgrade', 'SubmitUpgrade']),
+                        ('cancellation', ['Cancel', 'CancelConfirm'])) s(stage, pages)
+GROUP BY stage
+"""
+
+CONCURRENT_SESSIONS_SQL = """
+WITH sessions AS (
+  SELECT CAST(userId AS INTEGER) AS user_id, sessionId, min(ts) AS opened, max(ts) AS closed
+  FROM play_logs WHERE userId <> '' AND sessionId IS NOT NULL GROUP BY ALL),
+moments AS (
+  SELECT a.user_id, a.sessionId, a.opened, COUNT(*) AS open
+  FROM sessions a JOIN sessions b ON a.user_id = b.user_id AND a.opened BETWEEN b.opened AND b.closed
+  GROUP BY ALL)
+SELECT user_id, COUNT(*) AS sessions, max(open) AS peak_sessions,
+       make_timestamp(-max((open, -opened))[2] * 1000) AS peak_at
+FROM moments GROUP BY user_id
+"""
+
 USER_LISTENING_PROFILE_SQL = f"""
 SELECT CAST(userId AS INTEGER) AS user_id,
        COUNT(*) FILTER (WHERE page = 'NextSong') AS plays,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadence.operators.materialize import materialize
 from cadence.operators.quality import orphan_keys as find_orphans
 from cadence.plans import audits
 from cadence.plans import warehouse as wh
@@ -57,9 +58,9 @@ def songs_never_played(spark: SparkSession, root: str) -> DataFrame:
 
 def orphan_keys(spark: SparkSession, root: str) -> DataFrame:
     """Non-NULL warehouse fact keys without a row in the dimension they reference."""
-    events = warehouse_staging_events(spark, root)
-    staged = warehouse_staging_songs(spark, root)
-    fact = wh.songplays_rows(events, staged)
+    events = materialize(warehouse_staging_events(spark, root))
+    staged = materialize(warehouse_staging_songs(spark, root))
+    fact = materialize(wh.songplays_rows(events, staged))
     refs = {
         "user_id": (wh.users(events), "user_id"),
         "song_id": (wh.songs(staged), "song_id"),

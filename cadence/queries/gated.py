@@ -83,17 +83,17 @@ def fact_checks(spark: SparkSession, root: str) -> DataFrame:
 
 def not_null_guard(spark: SparkSession, root: str) -> DataFrame:
     """NULL counts in every declared NOT NULL column of the gated tables, and which are rejected."""
-    return quality.null_counts(gated_tables(spark, root), gated.NOT_NULL)
+    return quality.null_counts(gated_tables(spark, root, written=True), gated.NOT_NULL)
 
 
 def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
     """Primary-key values held by more than one row in each gated table."""
-    return quality.duplicate_keys(gated_tables(spark, root), gated.PRIMARY_KEYS)
+    return quality.duplicate_keys(gated_tables(spark, root, written=True), gated.PRIMARY_KEYS)
 
 
 def read_checks(spark: SparkSession, root: str) -> list[quality.Check]:
     """The configured checks (a small configuration table) in run order."""
-    rows = read_table(spark, root, "quality_checks", spread=False).orderBy("check_id").collect()
+    rows = read_table(spark, root, "quality_checks").orderBy("check_id").collect()
     return [quality.Check(int(r.check_id), r.test_sql, r.comparison, int(r.value),
                           r.target_table, r.note) for r in rows]
 

@@ -10,7 +10,7 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -81,33 +81,34 @@ def read_json_by_name(spark: SparkSession, paths: str | Sequence[str], keys: Seq
 
 
 def read_json_by_paths(spark: SparkSession, paths: str | Sequence[str], json_paths: Sequence[str],
-                       names: Sequence[str]) -> DataFrame:
+                       names: Sequence[str], *, recursive: bool = False) -> DataFrame:
     """Load JSON Lines through a path mapping: the i-th JSON path feeds column ``names[i]``.
 
-    Top-level keys are parsed once per line with ``from_json`` (values as
-    text); other paths (nested keys, array indexes) use ``get_json_object``. A
+    Every line is parsed once into its top-level keys (values as text). A path
+    that names one of them takes the key as written or else the first that differs
+    only in case; other paths (nested keys, array indexes) use ``get_json_object``. A
     path that finds nothing gives NULL. Blank lines are skipped, and a line that is
-    not JSON fails the load.
+    not JSON fails the load. ``recursive`` also reads files below matching folders.
     """
     if len(json_paths) != len(names):
         raise ValueError(f"{len(json_paths)} paths for {len(names)} columns")
     try:
-        lines = spark.read.text(_as_list(paths))
+        lines = spark.read.text(_as_list(paths), recursiveFileLookup=recursive)
     except AnalysisException as err:
         if _missing_path(err):
             return _empty(spark, string_schema(names))
         raise
-    keys = [top_level_key(p) for p in json_paths]
-    top = sorted({k for k in keys if k is not None})
-    parsed = lines.where(F.trim("value") != "").select(
-        "value", F.from_json("value", string_schema(top), {"mode": "FAILFAST"}).alias("_r"))
-    cols = []
-    for path, key, name in zip(json_paths, keys, names):
-        if key is not None:
-            cols.append(F.col("_r").getField(key).alias(name))
-        else:
-            cols.append(F.get_json_object("value", path).alias(name))
-    return parsed.select(*cols)
+    record = F.from_json("value", "map<string,string>", {"mode": "FAILFAST"})
+    parsed = lines.where(F.trim("value") != "").select("value", record.alias("record"))
+
+    def value(path: str) -> Column:
+        key = top_level_key(path)
+        if key is None:
+            return F.get_json_object("value", path)
+        alike = F.filter(F.map_entries("record"), lambda e: F.lower(e["key"]) == key.lower())
+        return F.coalesce(F.try_element_at("record", F.lit(key)), F.get(alike, 0)["value"])
+
+    return parsed.select(*[value(path).alias(name) for path, name in zip(json_paths, names)])
 
 
 def read_delimited(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str], *,

@@ -27,26 +27,9 @@ SONG_SCHEMA = (
 )
 
 
-def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -> DataFrame:
-    """Read the Parquet table ``name`` stored as ``<root>/<name>.parquet``.
-
-    A table written as one file with one row group scans in a single task, and
-    every operator fused into that scan stage would run there too. With
-    ``spread``, a scan planned with fewer splits than the cluster has cores is
-    spread round-robin over all cores; filters and column pruning still reach the
-    scan. A large table has plenty of splits and is read as it is.
-    """
-    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
-    if spread:
-        try:
-            cores = spark.sparkContext.defaultParallelism
-            splits = df.rdd.getNumPartitions()
-        except Exception:
-            # Sessions without RDD access (Spark Connect) read the table as it is.
-            return df
-        if splits < cores:
-            df = df.repartition(cores)
-    return df
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read the Parquet table ``name`` stored as ``<root>/<name>.parquet``."""
+    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 def column_mapping(spark: SparkSession, root: str, name: str = "log_jsonpaths") -> list[str]:

@@ -10,7 +10,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from cadence.operators.quality import DataQualityError
+from cadence.operators.quality import Check, DataQualityError
 from cadence.operators.sinks import TableStore
 from cadence.plans import activity, gated, jobs, lake, warehouse
 from tests.fixture import JSON_PATHS, log_file_of, log_records, logs_frame, songs_frame, write_files
@@ -76,8 +76,12 @@ def test_gated_load_passes_and_rerun_appends(spark, workdir):
     assert fact.count() == 5
     counts = {n: store.read(n, s).count() for n, s in jobs.GATED_SCHEMAS.items()}
     assert counts == {"songplays": 5, "users": 3, "songs": 3, "artists": 3, "time": 5}
-    again = jobs.gated_load(spark, logs, songs, JSON_PATHS, store)
+    again = jobs.gated_load(spark, logs, songs, JSON_PATHS, store,
+                            [Check(1, "SELECT COUNT(*) FROM songplays", "eq", 10)])
     assert again.count() == 10
+    with pytest.raises(DataQualityError, match="check 2: failed"):
+        jobs.gated_load(spark, logs, songs, JSON_PATHS, TableStore(spark, f"{workdir}/other"),
+                        [Check(2, "SELECT COUNT(*) FROM users", "gt", 3)])
     assert store.read("users", gated.USERS_SCHEMA).count() == 6
 
 

@@ -31,6 +31,8 @@ CASES = [
     (activity.daily_active_users, activity.DAILY_ACTIVE_USERS_SQL),
     (activity.level_plays_by_day, activity.LEVEL_PLAYS_BY_DAY_SQL),
     (activity.session_summary, activity.SESSION_SUMMARY_SQL),
+    (activity.listener_session_funnel, activity.LISTENER_SESSION_FUNNEL_SQL),
+    (activity.concurrent_sessions, activity.CONCURRENT_SESSIONS_SQL),
     (activity.user_listening_profile, activity.USER_LISTENING_PROFILE_SQL),
     (activity.weekly_retention, activity.WEEKLY_RETENTION_SQL),
     (activity.artist_reach, activity.ARTIST_REACH_SQL),

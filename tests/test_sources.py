@@ -64,6 +64,19 @@ def test_json_paths_top_level_nested_and_missing(spark, workdir):
         read_json_by_paths(spark, f"{workdir}/p.json", paths[:2], ["a", "b", "c"])
 
 
+def test_json_paths_ignore_case_and_blank_lines_and_reach_nested_folders(spark, workdir):
+    os.makedirs(f"{workdir}/logs/2018/11")
+    _write(f"{workdir}/logs/2018/11/a.json", '{"userid": 7, "song": {"title": "T"}}\n\n{"userId": "8", "USERID": "9"}\n')
+    df = read_json_by_paths(spark, f"{workdir}/logs/*", ["$['userId']", "$.song.title"], ["uid", "title"], recursive=True)
+    assert sorted(tuple(r) for r in df.collect()) == [("7", "T"), ("8", None)]
+
+
+def test_broken_line_fails_a_load_by_paths(spark, workdir):
+    _write(f"{workdir}/bad.json", '{"a": 1}\n{"a": \n')
+    with pytest.raises(Exception, match="MALFORMED"):
+        read_json_by_paths(spark, f"{workdir}/bad.json", ["$.a"], ["a"]).collect()
+
+
 def test_path_mapping_over_columns_ignores_case(spark):
     df = spark.createDataFrame([("1", "x")], "userId string, Page string")
     out = extract_by_paths(df, ["$['userid']", "$['page']", "$['missing']"], ["u", "p", "m"])

@@ -269,7 +269,8 @@ def drop_repeated_text(docs: DataFrame, text: str = "text", doc_id: str = "doc_i
         .where("runs > 1").select("anchor", "mixed"), "repeated-text")
     wanted = _anchor_filter(shared.where("mixed").select("anchor"), filter_bits)
     around = materialize(_edge_texts(texts, length, wanted), "repeated-text")
-    crowded = around.groupBy("anchor").count().where(F.col("count") > crowd).select("anchor")
+    # Written first, so that its size is known and the texts are only shuffled for a long list.
+    crowded = materialize(around.groupBy("anchor").count().where(F.col("count") > crowd).select("anchor"), "repeated-text")
     edges = _repeats_at_edges(around.join(crowded, "anchor", "left_anti"), length).union(
         _repeats_in_crowds(around.join(crowded, "anchor", "left_semi"), length))
     found = runs.join(shared, "anchor")

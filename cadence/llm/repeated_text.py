@@ -107,11 +107,24 @@ def _chunks(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[li
         yield sources, texts
 
 
-def _runs(docs: DataFrame, length: int) -> DataFrame:
-    """(anchor, run, doc, start, suffixes) of every run in the (key, text) rows of ``docs``."""
+def _in_filter(anchors: np.ndarray, words: np.ndarray) -> np.ndarray:
+    place = anchors % (64 * len(words))
+    return (words[place >> 6] >> (place & 63) & 1).astype(bool)
+
+
+def _runs(docs: DataFrame, length: int, wanted: np.ndarray | None = None) -> DataFrame:
+    """(anchor, run, doc, start, suffixes) of the runs in the (key, text) rows of ``docs``.
+
+    With a filter ``wanted``, only runs whose anchor is in it.
+    """
+    shared = None if wanted is None else docs.sparkSession.sparkContext.broadcast(wanted)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for sources, texts in _chunks(batches, length):
             starts, counts, _, anchors, whole = suffix_runs(texts, length)
+            if shared is not None:
+                hits = _in_filter(anchors, shared.value)
+                starts, counts, anchors, whole = starts[hits], counts[hits], anchors[hits], whole[hits]
             begins = np.cumsum([0, *map(len, texts)])
             text = np.searchsorted(begins, starts, side="right") - 1
             keys, bases = np.array(sources, np.int64).T
@@ -123,16 +136,16 @@ def _runs(docs: DataFrame, length: int) -> DataFrame:
 
 
 def _anchor_filter(anchors: DataFrame, max_bits: int) -> np.ndarray:
-    """A Bloom filter with one probe, as bytes: 16 bits per anchor, ``max_bits`` at most.
+    """A Bloom filter with one probe, in words of 64 bits: 16 bits per anchor, ``max_bits`` at most.
 
     Beyond that more runs pass, which costs time and changes no result.
     """
     bits = min(max_bits, max(64, 1 << (16 * anchors.count()).bit_length()))
     place = F.pmod("anchor", F.lit(bits))
-    words = anchors.groupBy(F.shiftright(place, 3).alias("byte")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1), place.bitwiseAND(F.lit(7)).cast("int"))).alias("bits")).toArrow()
-    found = np.zeros(bits // 8, np.uint8)
-    found[words.column("byte").to_numpy()] = words.column("bits").to_numpy()
+    words = anchors.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(F.call_function(
+        "shiftleft", F.lit(1).cast("long"), place.bitwiseAND(F.lit(63)).cast("int"))).alias("bits")).toArrow()
+    found = np.zeros(bits // 64, np.int64)
+    found[words.column("word").to_numpy()] = words.column("bits").to_numpy()
     return found
 
 
@@ -141,12 +154,11 @@ def _edge_texts(docs: DataFrame, length: int, wanted: np.ndarray) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(wanted)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, found = shared.value, {}
+        found = {}
         for _, texts in _chunks(batches, length):
             starts, counts, places, anchors, whole = suffix_runs(texts, length)
-            place = anchors % (8 * len(bits))
             joined = b"".join(texts)
-            for i in np.flatnonzero(bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).tolist():
+            for i in np.flatnonzero(_in_filter(anchors, shared.value)).tolist():
                 key = int(anchors[i]), int(whole[i])
                 if key in found:
                     found[key][2] += 1
@@ -263,22 +275,24 @@ def drop_repeated_text(docs: DataFrame, text: str = "text", doc_id: str = "doc_i
     rows = docs.withColumns({key: F.xxhash64(named(doc_id), text_or_empty(text)),
                              text: text_or_empty(text).cast("binary")})
     texts = rows.select(key, text)
-    runs = _runs(texts, length)
     shared = materialize(
-        runs.groupBy("anchor").agg(F.count("*").alias("runs"), (F.min("run") != F.max("run")).alias("mixed"))
-        .where("runs > 1").select("anchor", "mixed"), "repeated-text")
+        _runs(texts, length).groupBy("anchor")
+        .agg(F.count("*").alias("runs"), F.min("run").alias("run"), F.max("run").alias("other"))
+        .where("runs > 1").select("anchor", "run", (F.col("run") != F.col("other")).alias("mixed")), "repeated-text")
     wanted = _anchor_filter(shared.where("mixed").select("anchor"), filter_bits)
     around = materialize(_edge_texts(texts, length, wanted), "repeated-text")
     # Written first, so that its size is known and the texts are only shuffled for a long list.
     crowded = materialize(around.groupBy("anchor").count().where(F.col("count") > crowd).select("anchor"), "repeated-text")
     edges = _repeats_at_edges(around.join(crowded, "anchor", "left_anti"), length).union(
         _repeats_in_crowds(around.join(crowded, "anchor", "left_semi"), length))
-    found = runs.join(shared, "anchor")
-    whole = found.where("not mixed").select(
-        "doc", F.col("start").alias("first"), (F.col("start") + F.col("suffixes") - 1).alias("last"))
-    partly = found.where("mixed").join(edges, ["anchor", "run"]).select(
-        "doc", (F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last")).alias("last"))
-    removed = whole.union(partly).groupBy(F.col("doc").alias(key)).agg(
+    # A run whose anchor always has the same text around it is repeated up to its last suffix.
+    repeats = shared.where("not mixed").select(
+        "anchor", "run", F.lit(0).cast("long").alias("first"), F.lit(None).cast("long").alias("last")).union(edges)
+    removed = (_runs(texts, length, _anchor_filter(shared.select("anchor"), filter_bits))
+               .join(repeats, ["anchor", "run"])
+               .select("doc", (F.col("start") + F.col("first")).alias("first"),
+                       (F.col("start") + F.coalesce("last", F.col("suffixes") - 1)).alias("last")))
+    removed = removed.groupBy(F.col("doc").alias(key)).agg(
         F.collect_list(F.struct("first", "last")).alias(spans))
 
     def prepare():

@@ -20,8 +20,9 @@ def session_second_key(session_id: Column, start_time: Column) -> Column:
 def sparse_id(offset: Column | int = 0) -> Column:
     """Unique, non-negative 64-bit id per row, dense within a partition only.
 
-    Each partition numbers its rows inside its own range, so ids stay unique
-    even when a lost task is recomputed; no single task sees all rows.
+    Each partition numbers its rows inside its own range; no single task sees all
+    rows. A task that runs again may number its rows in another order, so add ids that
+    are stored in the task that writes them (``TableStore.overwrite`` does with ``number``).
     ``offset`` shifts every id, e.g. to continue above a stored maximum.
     """
     off = offset if isinstance(offset, Column) else F.lit(offset)

@@ -14,14 +14,9 @@ Load modes:
   a sibling folder and checked; the table is replaced only from that finished
   copy, so a failure while computing them leaves the old rows in place.
 
-Before a partitioned write the rows are hash-partitioned on the partition
-columns (plus a salt) into ``spark.sql.shuffle.partitions`` tasks. Each
-partition value is written by ``spread`` tasks, each producing one file,
-instead of one small file per input task. By default ``spread`` is the number
-of write tasks divided by the number of partition values: a table partitioned
-by month still uses every task, and one partition per artist still gets one
-file per value. The salt is a hash of the row's content, so a retried task
-writes the same rows.
+Before a partitioned write the rows are rebalanced on the partition columns:
+adaptive execution sizes the write tasks by the real volume, so small partition
+values share a task and a large one is split over several, with one file each.
 """
 
 from __future__ import annotations
@@ -34,6 +29,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cadence.functions.keys import sparse_id
+
 
 def _schema(spark: SparkSession, schema: T.StructType | str) -> T.StructType:
     if isinstance(schema, T.StructType):
@@ -75,40 +72,37 @@ class TableStore:
                 return self.spark.createDataFrame([], schema)
             raise
 
-    def _writer(self, df: DataFrame, partition_by: Sequence[str] | None, spread: int | None = None,
-                sort_by: Sequence[str] = ()):
-        """A writer laid out for the table: ``spread`` files per partition value, rows sorted by ``sort_by``.
+    def _writer(self, df: DataFrame, partition_by: Sequence[str] | None, sort_by: Sequence[str] = (),
+                number: str | None = None):
+        """A writer laid out for the table: rows grouped by partition value and sorted by ``sort_by``.
 
         Sorting within each task (not a global sort) keeps the write a single
         shuffle while giving each file tight min/max statistics on the sort key.
+        The column ``number`` gets its unique ids in the task that writes the rows.
+        No shuffle follows, so a task that runs again cannot repeat another one's ids.
         """
         if partition_by:
-            n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            keys = [F.col(f"`{c}`") for c in partition_by]
-            if spread is None:
-                values = df.select(*keys).distinct().count()
-                spread = max(1, n // max(values, 1))
-            if spread > 1:
-                keys.append(F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(spread)))
-            df = df.repartition(n, *keys)
+            df = df.hint("rebalance", *partition_by)
         if partition_by or sort_by:
             df = df.sortWithinPartitions(*(partition_by or ()), *sort_by)
+        if number:
+            df = df.withColumn(number, sparse_id())
         writer = df.write
         return writer.partitionBy(*partition_by) if partition_by else writer
 
     def append(self, name: str, df: DataFrame, partition_by: Sequence[str] | None = None,
-               spread: int | None = None, sort_by: Sequence[str] = ()) -> None:
-        self._writer(df, partition_by, spread, sort_by).mode("append").parquet(self.path(name))
+               sort_by: Sequence[str] = ()) -> None:
+        self._writer(df, partition_by, sort_by).mode("append").parquet(self.path(name))
 
     def overwrite(self, name: str, df: DataFrame, partition_by: Sequence[str] | None = None,
-                  spread: int | None = None, sort_by: Sequence[str] = ()) -> None:
-        (self._writer(df, partition_by, spread, sort_by).mode("overwrite")
+                  sort_by: Sequence[str] = (), number: str | None = None) -> None:
+        (self._writer(df, partition_by, sort_by, number).mode("overwrite")
          .option("partitionOverwriteMode", "static").parquet(self.path(name)))
 
     def replace_slices(self, name: str, df: DataFrame, partition_by: Sequence[str],
-                       spread: int | None = None, sort_by: Sequence[str] = ()) -> None:
+                       sort_by: Sequence[str] = ()) -> None:
         """Replace exactly the partitions that ``df`` has rows for; leave all others untouched."""
-        (self._writer(df, partition_by, spread, sort_by).mode("overwrite")
+        (self._writer(df, partition_by, sort_by).mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").parquet(self.path(name)))
 
     def create_empty(self, name: str, schema: T.StructType | str) -> None:

@@ -143,7 +143,7 @@ def lake_log_load(spark: SparkSession, log_paths, song_paths, out: TableStore) -
     out.overwrite("time_table.parquet", lake.time(logs), partition_by=lake.TIME_PARTITIONS,
                   sort_by=["start_time"])
     out.overwrite("songplays_table.parquet", lake.songplays(logs, songs),
-                  partition_by=lake.SONGPLAYS_PARTITIONS)
+                  partition_by=lake.SONGPLAYS_PARTITIONS, number="songplay_id")
     return out.read("songplays_table.parquet", lake.SONGPLAYS_SCHEMA)
 
 
@@ -308,8 +308,7 @@ def period_backfill(spark: SparkSession, log_paths, staged_songs: DataFrame,
     name = F.substring_index("log_file", "/", -1)
     sliced = materialize(rows.withColumn("load_date", file_date(name)).drop("log_file"))
     found = {r.load_date for r in sliced.select("load_date").distinct().collect()}
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    store.replace_slices(table, sliced, ["load_date"], spread=max(1, tasks // max(1, len(found))))
+    store.replace_slices(table, sliced, ["load_date"])
     for day in set(days) - found:
         store.overwrite(f"{table}/load_date={day}", spark.createDataFrame([], gated.SONGPLAYS_SCHEMA))
     return store.read(table, gated.SONGPLAYS_SCHEMA + ", load_date date")

@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cadence.operators.quality import DataQualityError
 from cadence.operators.sinks import TableStore
@@ -58,14 +59,21 @@ def landed_files_load(spark: SparkSession, root: str, start: dt.datetime = WINDO
 
 
 def users_latest_level_merge(spark: SparkSession, root: str) -> DataFrame:
-    """The one-row-per-listener users table after merging every log row into an empty table.
+    """The one-row-per-listener users table after merging the log files folder by folder.
 
-    Merging is order-independent, so one merge of all batches equals merging
-    the days one at a time in any order.
+    Log files lie in one folder a month, and each folder is one batch. Merging does
+    not depend on the order of the batches.
     """
     use_utc(spark)
     store = TableStore(spark, fresh_dir(spark, "users-merge"))
-    return jobs.merge_latest_users(store, read_table(spark, root, "play_logs"))
+    logs = read_table(spark, root, "play_logs")
+    folders = logs.select(F.regexp_extract("log_file", "^.*/", 0).alias("folder")).distinct().collect()
+    users = jobs.merge_latest_users(store, logs.limit(0))
+    for folder in sorted(row.folder for row in folders if row.folder is not None):
+        users = jobs.merge_latest_users(store, logs.where(F.col("log_file").startswith(folder)))
+    if any(row.folder is None for row in folders):
+        users = jobs.merge_latest_users(store, logs.where("log_file IS NULL"))
+    return users
 
 
 # Reference SQL (DuckDB dialect) for the loads that run off the raw tables.

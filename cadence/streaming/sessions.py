@@ -25,7 +25,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cadence.plans.gated import PLAY_PAGE
 from cadence.sources.tables import LOG_KEYS
-from cadence.streaming.logs import read_log_stream, run
+from cadence.streaming.logs import read_log_stream, read_sink, run
 
 GAP_MS = 30 * 60 * 1000
 
@@ -124,7 +124,7 @@ def read_sessions(spark: SparkSession, sink: str, gap_ms: int = GAP_MS) -> DataF
     earlier micro-batches are therefore superseded (a call that closed
     everything emits no open rows).
     """
-    rows = spark.read.schema(OUTPUT_SCHEMA + ", batch_id bigint").parquet(sink)
+    rows = read_sink(spark, sink, OUTPUT_SCHEMA + ", batch_id bigint")
     latest = rows.groupBy("user_id").agg(F.max("batch_id").alias("latest"))
     current = rows.join(latest, "user_id").where(
         F.col("closed") | (F.col("batch_id") == F.col("latest")))

@@ -215,13 +215,28 @@ def test_reset_creates_empty_tables_and_sql_loads(spark, workdir):
     assert spark.sql("SELECT COUNT(*) FROM users").first()[0] == views["users"].count()
 
 
-def test_partitioned_writes_spread_few_values_over_tasks(spark, workdir):
+def test_partitioned_writes_split_large_values_over_tasks(spark, workdir):
     store = TableStore(spark, f"{workdir}/spread")
-    df = spark.range(4000).select((F.col("id") % 2).alias("month"), F.col("id"))
-    store.overwrite("t", df, partition_by=["month"], sort_by=["id"])
+    df = spark.range(40000, numPartitions=8).select((F.col("id") % 2).alias("month"), F.col("id"))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "16k")
+    try:
+        store.overwrite("t", df, partition_by=["month"], sort_by=["id"])
+    finally:
+        spark.conf.set(size, before)
     for month in (0, 1):
         part = os.path.join(store.path("t"), f"month={month}")
         files = [f for f in os.listdir(part) if f.endswith(".parquet")]
         assert len(files) > 1
     back = store.read("t", "id bigint, month bigint")
-    assert back.count() == 4000 and back.select("id").distinct().count() == 4000
+    assert back.count() == 40000 and back.select("id").distinct().count() == 40000
+
+
+def test_ids_given_while_writing_are_unique(spark, workdir):
+    store = TableStore(spark, f"{workdir}/numbered")
+    df = spark.range(5000, numPartitions=8).select(
+        F.lit(0).cast("long").alias("key"), "id", (F.col("id") % 3).alias("month"))
+    store.overwrite("t", df, partition_by=["month"], number="key")
+    back = store.read("t", "key bigint, id bigint, month bigint")
+    assert back.select("key").distinct().count() == back.select("id").distinct().count() == 5000

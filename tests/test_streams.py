@@ -8,6 +8,7 @@ from __future__ import annotations
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from cadence.plans import gated
@@ -94,3 +95,16 @@ def test_state_partitions_apply_to_the_stream_only(spark, workdir):
     offsets = os.path.join(ckpt, "offsets")
     first = open(os.path.join(offsets, "0"), encoding="utf-8").read()
     assert '"spark.sql.shuffle.partitions":"3"' in first
+
+
+def test_a_line_beyond_the_lateness_fails_the_run(spark, workdir):
+    land, sink, ckpt = f"{workdir}/land", f"{workdir}/sink", f"{workdir}/ckpt"
+    glob = f"{land}/log_data/*/*/*.json"
+    assert logs.read_hourly(spark, sink).count() == sessions.read_sessions(spark, sink).count() == 0
+    first = log_records()[0]
+    _land(land, [{**first, "ts": first["ts"] + 10 * 86_400_000}])
+    logs.hourly_plays_stream(spark, glob, sink, ckpt)
+    _land(land, [first])
+    with pytest.raises(logs.LateRowsError, match="1 rows"):
+        logs.hourly_plays_stream(spark, glob, sink, ckpt)
+    assert logs.read_hourly(spark, sink).count() == 1

@@ -40,6 +40,11 @@ SILENT = frozenset("script style template noscript head title textarea select op
                    "object canvas audio video datalist".split())
 # Elements whose content is not markup: it ends at their own end tag.
 RAW = frozenset("script style title textarea iframe noscript".split())
+# Elements that can stand in a head. Any other one ends it, as text does.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
+# Elements in which a slash at a tag's end closes it, unless the slash belongs to a value without quotes.
+FOREIGN = frozenset("svg math".split())
+BARE_VALUE = re.compile(r"""=\s*[^\s"']+\Z""")
 # Start tags that end an open element of these kinds.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}, "tbody": {"tr", "td", "th", "thead", "tbody"}}
@@ -86,7 +91,13 @@ def parse(html: str) -> Page:
             silent -= tag in SILENT
         del stack[position:]
 
+    def closed_by_slash(tag: str, attributes: str) -> bool:
+        return attributes.endswith("/") and not BARE_VALUE.search(attributes) and (
+            tag in FOREIGN or any(around in FOREIGN for around, _ in stack))
+
     def text_until(end: int) -> None:
+        if stack[-1][0] == "head" and html[place:end].strip():
+            close(len(stack) - 1)
         if end > place and not silent:
             text = html[place:end]
             held.append(unescape(text) if "&" in text else text)
@@ -108,6 +119,8 @@ def parse(html: str) -> Page:
                 if tag in INLINE and stack[position][0] not in INLINE:
                     break
             continue
+        if stack[-1][0] == "head" and tag not in IN_HEAD:
+            close(len(stack) - 1)
         if tag in INLINE:
             if tag == "br":
                 held.append(" ")
@@ -120,7 +133,7 @@ def parse(html: str) -> Page:
                 if stack[position][0] in SCOPES:
                     break
             end_block()
-        if tag in VOID:
+        if tag in VOID or closed_by_slash(tag, found[3]):
             continue
         node = stack[-1][1] if tag in INLINE else page.open(stack[-1][1], tag, found[3])
         stack.append((tag, node))

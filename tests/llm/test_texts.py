@@ -109,6 +109,17 @@ def test_tree_of_careless_markup():
     assert [text for _, text in page.blocks] == ["one", "two", "a", "b", "three", "c", "d"]
 
 
+@pytest.mark.parametrize("html", [
+    "<html><head><title>t</title><meta charset=utf-8><body><p>one</p><p>two</p>",
+    "<head><script>x</script><template><p>no</p></template><p>one</p><p>two</p>",
+    "<head><title>t</title> one<p>two</p>",
+    "<article><p>one</p><svg class='i'/><p>two</p></article>",
+    "<p>one</p><svg width=1/><style/><path d='M0'/>no</svg><math/><p>two</p>",
+])
+def test_open_heads_and_closed_drawings_hide_no_text(html):
+    assert [text for _, text in parse(html).blocks] == ["one", "two"]
+
+
 def test_url_rules(spark):
     rules = [("net", "/", "block"), ("a.net", "/en/", "allow"), ("com", "/x", "block"), ("com", "/x", "allow"), (None, "/", "block")]
     urls = {"http://b.net/": "net/", "http://b.net": None, "https://C.A.NET/en/?q": "a.net/en/", "http://xa.net/en/": "net/",

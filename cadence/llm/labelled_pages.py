@@ -51,10 +51,42 @@ BODIES = (
     "<h1>{3}</h1><blockquote><p>{1}</p></blockquote><p>{0} {4}</p><pre>{3}</pre><p>{6}</p>",
     "<h1>{6}</h1><p>{3}</p><table><tr><td>{3}</td><td>{0}</td></tr></table><figure><figcaption>{3}</figcaption></figure>",
 )
+# Texts whose paragraphs have no tag that tells them from other blocks.
+PLAIN_BODIES = (
+    "<div>{3}</div><div>{0}</div><div>{1}</div><div>{2}</div>", "{0}<br><br>{4} {2}<br><br>{5}<br>{1}",
+    "<h1>{3}</h1><div><div>{4}</div><div>{5}</div></div><div>{6}</div>", "<h2>{3}</h2><p>{0}</p><p>{1}</p><p>{2} {4}</p>",
+)
+# Names that say nothing, as main text and surroundings have them alike.
+VAGUE = ("", "", "box", "block", "row", "col", "inner", "c1", "module", "wrapper", "left", "container")
+# Names that say the opposite of what the element holds.
+MISLEADING_MAIN = ("sidebar", "ad", "widget", "menu", "footer", "comment", "share", "header", "related", "banner")
+MISLEADING_OTHER = ("content", "article", "post", "main", "story", "text", "entry", "body")
+
+
+def unnamed_pages() -> list[str]:
+    """Pages on which names say nothing or mislead, so that lengths, links and the parents must tell."""
+    bodies, notes, pages = cycle(PLAIN_BODIES), cycle(NOTES), []
+    for place in range(120):
+        texts = SENTENCES[place % 7:] + SENTENCES[:place % 7]
+        main, other = VAGUE[place % 12], VAGUE[place * 5 % 12]
+        if place % 6 == 0:
+            main = MISLEADING_MAIN[place // 6 % 10]
+        if place % 6 == 3:
+            other = MISLEADING_OTHER[place // 6 % 8]
+        body = "".join(next(bodies).format(*texts[n:], *texts[:n]) for n in range(1 + place % 3))
+        links = "".join(f"<li><a href='/{n}'>{word}</a></li>" for n, word in enumerate(SHORT[place % 4:]))
+        teasers = "".join(f"<div><a href='/{n}'>{SENTENCES[(place + n) % 7]}</a></div>" for n in range(3))
+        before = f'<div class="{other}" data-other>{(f"<ul>{links}</ul>", teasers)[place % 2]}</div>'
+        after = f'<div class="{other}" data-other>{(next(notes), teasers, SHORT[place % 9])[place % 3]}</div>'
+        text = f'<div class="{main}" data-main>{body}</div>'
+        if place % 4 > 1:
+            text = f'<div class="{VAGUE[place * 7 % 12]}">{text}</div>'
+        pages.append(f"<html><head><title>t</title></head><body>{before}{text}{after}</body></html>".replace(' class=""', ""))
+    return pages
 
 
 def labelled_pages() -> list[str]:
-    """One page for every kind of surrounding, in turn before, after and inside the main text."""
+    """One page for every kind of surrounding, in turn before, after and inside the main text, and unnamed ones."""
     containers, bodies, notes, starts = cycle(CONTAINERS), cycle(BODIES), cycle(NOTES), cycle(range(len(SENTENCES)))
     pages = []
     for place, (tag, name) in enumerate(SURROUNDINGS * 6):
@@ -70,4 +102,4 @@ def labelled_pages() -> list[str]:
         main = next(containers).format(body + around if inside else body)
         before, after = ((around, ""), ("", around), ("", ""))[where]
         pages.append(f"<html><head><title>{SHORT[place % 9]}</title></head><body>{before}{main}{after}</body></html>")
-    return pages
+    return pages + unnamed_pages()

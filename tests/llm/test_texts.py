@@ -11,12 +11,14 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cadence.llm.html_content import extract_main_text, parse
+from cadence.llm.html_content import extract_main_text, parse, train_content_model
+from cadence.llm.labelled_pages import labelled_pages
 from cadence.llm.packing import fullest_window, load_encoding, pack, pack_documents
 from cadence.llm.pieces import PieceDecoder, PieceEncoder, decode_pieces, encode_pieces
 from cadence.llm.quality import fit_quality, score_quality
 from cadence.llm.url_filter import judge_urls
 from cadence.llm.vector_search import top_k
+from tests.llm.unseen_pages import UNSEEN
 
 PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 BYTES = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -120,6 +122,13 @@ def test_open_heads_and_closed_drawings_hide_no_text(html):
     assert [text for _, text in parse(html).blocks] == ["one", "two"]
 
 
+def test_main_text_of_unseen_templates():
+    model = train_content_model(labelled_pages())
+    for name, html in UNSEEN.items():
+        text = html[html.index(" data-main>") + 11:html.index("</div></div><div ")]
+        assert model.extract(html) == "\n".join(t for _, t in parse(text).blocks), name
+
+
 def test_url_rules(spark):
     rules = [("net", "/", "block"), ("a.net", "/en/", "allow"), ("com", "/x", "block"), ("com", "/x", "allow"), (None, "/", "block")]
     urls = {"http://b.net/": "net/", "http://b.net": None, "https://C.A.NET/en/?q": "a.net/en/", "http://xa.net/en/": "net/",

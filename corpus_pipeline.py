@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadence.llm.components import connected_components
 from cadence.llm.line_dedup import drop_shared_lines
 from cadence.llm.packing import pack_documents
 from cadence.llm.quality import score_quality
 from cadence.llm.queries import tokenizer_path, quality_model
 from cadence.llm.repeated_text import drop_repeated_text
-from cadence.llm.simhash import near_copies
+from cadence.llm.simhash import fingerprints, linked_fingerprints
 from cadence.operators.materialize import materialize
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -36,10 +37,19 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies."""
-    first = (near_copies(docs.select("doc_id", "text"))
-             .where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first")))
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["first"]), "left_semi").select(*COLUMNS)
+    """Keep one row of every group of near copies, one with the smallest id.
+
+    Ids may be missing or repeated: rows are grouped by their fingerprints alone.
+    """
+    # Written with the rows' numbers, as a second reading could number them differently.
+    rows = materialize(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row")), "numbered-documents")
+    prints = fingerprints(rows.select("row", "doc_id", "text", F.xxhash64("text").alias("version")))
+    firsts = materialize(prints.groupBy("fingerprint").agg(F.min(F.struct("doc_id", "version", "row")).alias("first")),
+                         "fingerprints")
+    groups = connected_components(linked_fingerprints(firsts.select("fingerprint", F.col("fingerprint").alias("node"))))
+    chosen = (firsts.join(groups, firsts["fingerprint"] == groups["node"], "left")
+              .groupBy(F.coalesce("component", "fingerprint")).agg(F.min("first").alias("first")).select("first.row"))
+    return rows.join(chosen, "row", "left_semi").select(*COLUMNS)
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -37,18 +37,20 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of every group of near copies, one with the smallest id.
+    """Keep one row of every group of near copies, one with the largest id.
 
-    Ids may be missing or repeated: rows are grouped by their fingerprints alone.
+    A line that documents share is left in the one with the largest id, so of near
+    copies that had the line, the one that still has it stays. Ids may be missing or
+    repeated: rows are grouped by their fingerprints alone.
     """
     # Written with the rows' numbers, as a second reading could number them differently.
     rows = materialize(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row")), "numbered-documents")
     prints = fingerprints(rows.select("row", "doc_id", "text", F.xxhash64("text").alias("version")))
-    firsts = materialize(prints.groupBy("fingerprint").agg(F.min(F.struct("doc_id", "version", "row")).alias("first")),
+    lasts = materialize(prints.groupBy("fingerprint").agg(F.max(F.struct("doc_id", "version", "row")).alias("last")),
                          "fingerprints")
-    groups = connected_components(linked_fingerprints(firsts.select("fingerprint", F.col("fingerprint").alias("node"))))
-    chosen = (firsts.join(groups, firsts["fingerprint"] == groups["node"], "left")
-              .groupBy(F.coalesce("component", "fingerprint")).agg(F.min("first").alias("first")).select("first.row"))
+    groups = connected_components(linked_fingerprints(lasts.select("fingerprint", F.col("fingerprint").alias("node"))))
+    chosen = (lasts.join(groups, lasts["fingerprint"] == groups["node"], "left")
+              .groupBy(F.coalesce("component", "fingerprint")).agg(F.max("last").alias("last")).select("last.row"))
     return rows.join(chosen, "row", "left_semi").select(*COLUMNS)
 
 

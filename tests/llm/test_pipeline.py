@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from corpus_pipeline import keep_one_near_copy
+from corpus_pipeline import drop_common_lines, keep_one_near_copy
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -23,3 +23,12 @@ def test_one_near_copy_stays_without_ids_and_with_repeated_ones(spark):
     rows = [(None, a), (None, a), (None, b), (1, c), (1, c), (1, d), (2, d), (None, e), (3, e)]
     got = keep_one_near_copy(spark, table(spark, rows), "").collect()
     assert sorted(r.text for r in got) == sorted([a, b, c, d, e])
+
+
+def test_a_shared_line_outlives_the_near_copies_that_lost_it(spark):
+    # Repeated words make fingerprints that one line does not change.
+    a, b, c = [" ".join([text] * 50) for text in made_up_texts(3, words=21)]
+    line = "read more in our archive"
+    docs = table(spark, [(1, f"{a}\n{line}"), (2, f"{b}\n{line}"), (3, f"{c}\n{line}"), (4, f"{a}\n{line}")])
+    got = {r.doc_id: r.text for r in keep_one_near_copy(spark, drop_common_lines(spark, docs, ""), "").collect()}
+    assert got == {2: b, 3: c, 4: f"{a}\n{line}"}

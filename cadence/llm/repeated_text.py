@@ -17,6 +17,7 @@ each on its own, and spread over all tasks.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,6 +35,9 @@ CODES = np.random.default_rng(20).integers(0, 1 << 64, 256, dtype=np.uint64)
 # Bytes hashed at a time. Longer texts are cut with an overlap of one suffix.
 CHUNK = 1 << 18
 PLACE = np.uint64(20)  # bits for a place within two chunks
+# What a cut leaves of a character at the start and at the end of a piece of UTF-8 text.
+CUT_START = re.compile(rb"\A[\x80-\xbf]{1,3}")
+CUT_END = re.compile(rb"(?:[\xc0-\xff]|[\xe0-\xff][\x80-\xbf]|[\xf0-\xff][\x80-\xbf]{2})\Z")
 # Bytes of run texts sorted at a time, unless one anchor has more.
 SORTED = 1 << 20
 
@@ -256,14 +260,15 @@ def _repeats_in_crowds(texts: DataFrame, length: int) -> DataFrame:
 
 
 def drop_repeated_text(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", length: int = 200,
-                       filter_bits: int = 1 << 28, crowd: int = 1000) -> DataFrame:
+                       filter_bits: int = 1 << 28, crowd: int = 1000, whole_characters: bool = False) -> DataFrame:
     """Remove every byte inside a string of ``length`` bytes that starts anywhere else in the corpus too.
 
     Texts are UTF-8 bytes. A repeat may lie in the same document and overlap itself,
     but never runs from one document into the next. All repeats are judged on the
     input, so no copy of a passage stays. Returns the caller's columns except the
     text, with ``kept`` (the remaining bytes, joined), ``n_bytes``, ``n_removed`` and
-    ``n_spans`` (removed stretches).
+    ``n_spans`` (removed stretches). With ``whole_characters``, what a removed stretch
+    leaves of a character at its ends is removed too.
 
     A null text equals an empty one. Repeated rows are copies of each other. An empty
     table gives no rows. ``length`` must be at least 8. One task sorts the texts around
@@ -304,6 +309,9 @@ def drop_repeated_text(docs: DataFrame, text: str = "text", doc_id: str = "doc_i
                     stretches += 1
                 place = max(place, last)
             kept.append(content[place:])
+            if whole_characters:
+                kept[1:] = [CUT_START.sub(b"", piece) for piece in kept[1:]]
+                kept[:-1] = [CUT_END.sub(b"", piece) for piece in kept[:-1]]
             left = b"".join(kept)
             return left, len(content), len(content) - len(left), stretches
 

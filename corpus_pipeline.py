@@ -56,9 +56,8 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every passage of 200 bytes that is still repeated."""
-    # A passage may begin or end inside a character; what is left of that character goes too.
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    return _documents(drop_repeated_text(docs).withColumn("text", text))
+    kept = drop_repeated_text(docs, whole_characters=True)
+    return _documents(kept.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string"))))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

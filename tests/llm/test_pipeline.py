@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from corpus_pipeline import drop_common_lines, keep_one_near_copy
+from corpus_pipeline import drop_common_lines, drop_repeats, keep_one_near_copy
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -32,3 +32,11 @@ def test_a_shared_line_outlives_the_near_copies_that_lost_it(spark):
     docs = table(spark, [(1, f"{a}\n{line}"), (2, f"{b}\n{line}"), (3, f"{c}\n{line}"), (4, f"{a}\n{line}")])
     got = {r.doc_id: r.text for r in keep_one_near_copy(spark, drop_common_lines(spark, docs, ""), "").collect()}
     assert got == {2: b, 3: c, 4: f"{a}\n{line}"}
+
+
+def test_only_characters_cut_by_a_repeat_go_with_it(spark):
+    (passage,) = made_up_texts(1, words=40)
+    # The bytes of é and ĩ end alike, those of é and è begin alike. The replacement characters are made up for the test.
+    docs = table(spark, [(1, f"one \ufffd é{passage}é two"), (2, f"six ĩ{passage}è ten"), (3, "a \ufffd b")])
+    got = {r.doc_id: (r.text, r.n_chars) for r in drop_repeats(spark, docs, "").collect()}
+    assert got == {1: ("one \ufffd  two", 10), 2: ("six  ten", 8), 3: ("a \ufffd b", 5)}

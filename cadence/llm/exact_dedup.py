@@ -28,12 +28,12 @@ def mark_exact_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
     * ``kept``: whether the row is the one that stays.
 
     A null text equals an empty one. A row without an id stays only when no row
-    with an id has its text; ``keep_id`` is then null. Rows that repeat both id and
-    text are one document: they stay or go together. An empty table gives no rows.
+    with an id has its text; ``keep_id`` is then null. Exactly one row of every group
+    stays, also of rows that share their id or have none. An empty table gives no rows.
     """
     docs = docs.drop(*(set(RESULTS) - {text, doc_id}))
-    key, length, prefix, content, shared = unused(
-        docs, "document_key", "length", "prefix_hash", "content_hash", "shared")
+    key, length, prefix, content, shared, row, last = unused(
+        docs, "document_key", "length", "prefix_hash", "content_hash", "shared", "row_number", "keep_row")
     rows = docs.withColumns({
         key: id_or_none(doc_id),
         length: F.octet_length(text_or_empty(text)),
@@ -47,13 +47,17 @@ def mark_exact_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
     hashed = rows.join(same_prefix, [length, prefix], "left").withColumn(
         content, F.when(named(shared), F.sha2(text_or_empty(text), 256))
         .otherwise(named(key).cast("string")))
-    narrow = materialize(hashed.drop(text, length, prefix), "exact-copies")
+    # The number tells rows with the same id apart; written once, it stays the same.
+    narrow = materialize(hashed.drop(text, length, prefix).withColumn(row, F.monotonically_increasing_id()),
+                         "exact-copies")
     groups = (narrow.where(named(shared)).groupBy(content)
-              .agg(F.max(key).alias("keep_id"), F.count("*").alias("group_size")))
+              .agg(F.max(F.struct(named(key).alias("id"), named(row).alias("row"))).alias("last"),
+                   F.count("*").alias("group_size"))
+              .select(content, "group_size", F.col("last.id").alias("keep_id"), F.col("last.row").alias(last)))
     keep = F.coalesce("keep_id", named(key))
     return narrow.join(groups, content, "left").select(
         *[named(c) for c in docs.columns if c != text],
         F.nullif(keep, F.lit(NO_ID)).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
-        (keep == named(key)).alias("kept"),
+        (F.coalesce(named(last), named(row)) == named(row)).alias("kept"),
     )

@@ -35,11 +35,11 @@ def test_exact_copies(spark):
 
 
 def test_exact_copies_without_ids_and_repeated_rows(spark):
-    rows = [(None, "a"), (3, "a"), (None, "b"), (5, "c"), (5, "c")]
-    got = sorted(map(tuple, mark_exact_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()), key=str)
-    assert got == [(5, 5, 2, True), (5, 5, 2, True), (3, 3, 2, True), (None, 3, 2, False), (None, None, 1, True)] or \
-        sorted(got, key=str) == sorted([(5, 5, 2, True), (5, 5, 2, True), (3, 3, 2, True), (None, 3, 2, False),
-                                        (None, None, 1, True)], key=str)
+    rows = [(None, "a"), (3, "a"), (None, "b"), (5, "c"), (5, "c"), (None, "d"), (None, "d")]
+    got = map(tuple, mark_exact_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert sorted(got, key=str) == sorted([
+        (None, 3, 2, False), (3, 3, 2, True), (None, None, 1, True), (5, 5, 2, True), (5, 5, 2, False),
+        (None, None, 2, True), (None, None, 2, False)], key=str)
 
 
 def test_shared_lines(spark):

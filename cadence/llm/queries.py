@@ -11,6 +11,7 @@ from cadence.llm.columns import text_or_empty
 from cadence.llm.exact_dedup import mark_exact_copies
 from cadence.llm.html_content import extract_main_text
 from cadence.llm.line_dedup import drop_shared_lines
+from cadence.llm.ngram_join import similar_documents
 from cadence.llm.packing import pack_documents
 from cadence.llm.pieces import decode_pieces, encode_pieces
 from cadence.llm.quality import QualityModel, fit_quality, score_quality
@@ -81,6 +82,12 @@ def near_copy_groups(spark: SparkSession, tables: str) -> DataFrame:
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def similar_document_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's group of documents that share at least 85 % of their 4-word shingles."""
+    return similar_documents(_table(spark, tables, "documents").select("doc_id", "text"), words=4, percent=85).select(
+        "doc_id", "n_shingles", "component_id")
+
+
 def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """The ten vectors with the highest inner product for every hundredth one."""
     vectors = _table(spark, tables, "embeddings").select("vec_id", "embedding")

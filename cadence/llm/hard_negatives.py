@@ -22,11 +22,15 @@ from cadence.operators.materialize import materialize
 from cadence.session import fresh_dir
 
 # Dimensions whose postings are read between two prunings.
-STEP = 8
+STEP = 16
 # Thresholds for a window that is not full, as shares of the way from its floor to its top.
 SHARES = (0.75, 0.6, 0.5, 0.25, 0.0)
 # An index serves all thresholds down to the next of this many levels.
 LEVELS = 16
+# Queries that are compared with a batch of vectors at a time.
+GROUP = 128
+# Below this share of pairs the postings are left for the pairs themselves.
+FEW = 1 / 64
 # Norms are rounded, scores are not.
 SLACK = 1 + 1e-9
 ANY_SCORE = (-(1 << 62), 1 << 62)
@@ -51,31 +55,27 @@ class VectorIndex:
             self.built[level] = order, listed, self.vectors[order]
         return self.built[level]
 
-    def reaching(self, query: np.ndarray, threshold: int) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and scores of all rows that score ``threshold`` or more."""
-        steps = self.norms.shape[1] - 1
-        squares = np.add.reduceat(query.astype(float) ** 2, np.arange(0, len(query), STEP))
-        left = np.sqrt(np.append(0, np.cumsum(squares))) * SLACK
-        reach = left[-1] * self.longest
-        if threshold > reach:
-            return np.empty(0, np.int64), np.empty(0, np.int64)
-        level = max(0, int(LEVELS * threshold / reach) - 1) if reach else 0
+    def reaching(self, queries: np.ndarray, thresholds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Every query's rows with its threshold or more, as (place of the query, place of the row, score)."""
+        squares = np.add.reduceat(queries.astype(float) ** 2, np.arange(0, queries.shape[1], STEP), axis=1)
+        left = np.sqrt(np.pad(np.cumsum(squares, axis=1), ((0, 0), (1, 0)))) * SLACK
+        reach = left[:, -1] * self.longest + 1e-300
+        level = min(max(0, int((LEVELS * thresholds / reach).min()) - 1), LEVELS) if len(queries) else 0
         order, listed, vectors = self._postings(level)
-        alive = np.arange(listed[-1])
-        gained = np.zeros(len(alive), vectors.dtype)
-        for step in reversed(range(steps)):
-            count = np.searchsorted(alive, listed[step])
-            part = slice(step * STEP, (step + 1) * STEP)
-            rows = alive[:count]
-            gained[:count] += vectors[rows, part] @ query[part]
-            kept = np.ones(len(alive), bool)
-            kept[:count] = gained[:count] + self.norms[order[rows], step] * left[step] + reach * 1e-9 >= threshold
-            if not kept.all():
-                alive, gained = alive[kept], gained[kept]
-        # The dimensions that no posting covers.
-        scores = (vectors[alive] @ query).astype(np.int64)
-        enough = scores >= threshold
-        return order[alive[enough]], scores[enough]
+        gained = np.zeros((listed[-1], len(queries)), vectors.dtype)
+        alive = np.ones(gained.shape, bool)
+        for step in reversed(range(len(listed))):
+            rows, part = slice(listed[step]), slice(step * STEP, (step + 1) * STEP)
+            gained[rows] += vectors[rows, part] @ queries[:, part].T
+            rest = np.outer(self.norms[order[rows], step], left[:, step]) - (thresholds - reach * 1e-9)
+            alive[rows] &= gained[rows] + rest >= 0
+            if np.count_nonzero(alive) < alive.size * FEW:
+                break
+        # The few pairs that are left are scored in full, with the dimensions that no posting covers.
+        rows, places = np.nonzero(alive)
+        scores = np.einsum("ij,ij->i", vectors[rows], queries[places]).astype(np.int64)
+        enough = scores >= thresholds[places]
+        return places[enough], order[rows[enough]], scores[enough]
 
 
 def _matrix(lists: pa.ListArray, width: int) -> np.ndarray:
@@ -115,21 +115,32 @@ def search_windows(anchors: pa.Table, windows: list[list[tuple[int, int]]], same
             index, ids = VectorIndex(vectors), batch["id"].to_numpy()
             labels, codes = np.unique(np.array(batch["label"].to_pylist(), object).astype(str), return_inverse=True)
             code_of = dict(zip(labels.tolist(), range(len(labels))))
-            for query, own, label, bounds, found in zip(queries, own_ids, own_labels, windows, best):
-                if not bounds:
-                    continue
-                top = min(max(high for _, high in bounds), int(size) + 1)
-                full = all(len(s) == k for _, s in found)
-                floor = max(min(s[-1] if len(s) == k else low for (low, _), (_, s) in zip(bounds, found)), -int(size) - 1)
-                for share in (0.0,) if full else SHARES:
-                    rows, scores = index.reaching(query, int(floor + (top - floor) * share) if share else int(floor))
-                    fits = ((codes[rows] == code_of.get(label, -1)) == same_label) & (ids[rows] != own)
-                    rows, scores = rows[fits], scores[fits]
-                    within = [(scores >= low) & (scores <= high) for low, high in bounds]
-                    if all(w.sum() >= k for w in within):
-                        break
-                found[:] = [_best(np.append(i, ids[rows[w]]), np.append(s, scores[w]), k)
-                            for (i, s), w in zip(found, within)]
+            wanted = np.array([code_of.get(label, -1) for label in own_labels])
+            tops = np.array([min(max((high for _, high in of_anchor), default=0), int(size) + 1) for of_anchor in windows])
+            floors = np.array([max(min((s[-1] if len(s) == k else low for (low, _), (_, s) in zip(of_anchor, found)), default=0),
+                                   -int(size) - 1) for of_anchor, found in zip(windows, best)])
+            full = np.array([all(len(s) == k for _, s in found) for found in best])
+            waiting = np.flatnonzero([bool(of_anchor) for of_anchor in windows])
+            for share in SHARES:
+                now = waiting[~full[waiting]] if share else waiting
+                thresholds = floors + ((tops - floors) * share).astype(np.int64)
+                now, done = now[np.argsort(thresholds[now], kind="stable")], []
+                for start in range(0, len(now), GROUP):
+                    group = now[start:start + GROUP]
+                    places, rows, scores = index.reaching(queries[group], thresholds[group])
+                    fits = ((codes[rows] == wanted[group[places]]) == same_label) & (ids[rows] != own_ids[group[places]])
+                    places, rows, scores = places[fits], rows[fits], scores[fits]
+                    by_anchor = np.argsort(places, kind="stable")
+                    ends = np.searchsorted(places[by_anchor], np.arange(len(group) + 1))
+                    for anchor, a, b in zip(group.tolist(), ends, ends[1:]):
+                        i, s = ids[rows[by_anchor[a:b]]], scores[by_anchor[a:b]]
+                        within = [(s >= low) & (s <= high) for low, high in windows[anchor]]
+                        if share and any(np.count_nonzero(w) < k for w in within):
+                            continue
+                        best[anchor] = [_best(np.append(ids_, i[w]), np.append(scores_, s[w]), k)
+                                        for (ids_, scores_), w in zip(best[anchor], within)]
+                        done.append(anchor)
+                waiting = np.setdiff1d(waiting, done)
         rows = [(a, w, i, s) for a, found in enumerate(best) for w, (ids, scores) in enumerate(found)
                 for i, s in zip(ids.tolist(), scores.tolist())]
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [()] * 4)],

@@ -63,9 +63,9 @@ def test_index_finds_all_that_reach_the_threshold():
     dice = np.random.default_rng(5)
     matrix = dice.integers(-99, 99, (500, 30)) * (dice.random((500, 1)) < 0.9)
     index = VectorIndex(matrix)
-    for query in dice.integers(-99, 99, (20, 30)):
-        scores = matrix @ query
-        for threshold in (-10 ** 9, -5000, 0, 1, 20_000, 60_000, 10 ** 9):
-            found, reached = index.reaching(query, threshold)
-            assert sorted(found) == np.flatnonzero(scores >= threshold).tolist()
-            assert (reached == scores[found]).all()
+    queries = dice.integers(-99, 99, (20, 30))
+    scores = queries @ matrix.T
+    for threshold in (-10 ** 9, -5000, 0, 1, 20_000, 60_000, 10 ** 9):
+        places, rows, reached = index.reaching(queries, np.full(20, threshold))
+        assert sorted(zip(places, rows)) == list(zip(*np.nonzero(scores >= threshold)))
+        assert (reached == scores[places, rows]).all()

@@ -7,8 +7,8 @@ filter then drop most pairs before the rest are verified, once each, on whole se
 
 Two shortcuts keep the work in proportion without losing a link. A set with too
 many shingles of its own can have no partner, which a quarter of all shingles
-usually proves. And since groups are wanted, not pairs, every prefix list is first
-linked through one of its sets; only sets that are then still apart are paired.
+usually proves. And since groups are wanted, not pairs, the sets of a
+prefix list are first compared with a few of its sets; only those then still apart are paired.
 """
 
 from __future__ import annotations
@@ -31,6 +31,10 @@ SAMPLED = 4
 # Classes by which the suffix filter compares what follows a shared shingle.
 CLASSES = 8
 
+# Rounds in which sets are compared with so many of a list's largest component.
+ROUNDS = 4
+DRAWN = 8
+
 
 def shingles(text: bytes, words: int) -> np.ndarray:
     """The distinct shingles of ``words`` words as sorted 64-bit hashes.
@@ -112,19 +116,33 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _linked_sets(sets: DataFrame, percent: int) -> DataFrame:
-    """(node, component) for all sets that are linked to another one, directly or through others."""
+    """(node, component) for all sets that are linked to another one, directly or through others.
+
+    In every round the sets of a list are compared with a few of its largest
+    component, others in each list and round. Near copies of one text so fall
+    together after a few comparisons each. The sets that are still apart in the end
+    are compared with all others in their lists.
+    """
     postings = materialize(_postings(sets, percent), "prefixes")
     nodes = F.col("a.node").alias("a"), F.col("b.node").alias("b")
-    first = postings.groupBy("shingle").agg(F.min_by(F.struct("*"), "node").alias("a"), F.count("*").alias("sets"))
-    through_first = (postings.alias("b").join(first.where("sets > 1").select("shingle", "a"), "shingle")
-                     .where("a.node <> b.node").where(_may_link(percent)).select(*nodes))
-    links = materialize(_verified(through_first, sets, percent), "links")
-
-    groups = connected_components(links)
-    placed = materialize(postings.join(groups, "node", "left").withColumn(
-        "component", F.coalesce("component", "node")), "prefixes")
-    # Lists that still hold sets of several components, one row per component.
-    apart = placed.groupBy("shingle", "component").agg(F.count("*").alias("sets"))
+    links = postings.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
+    for number in range(ROUNDS + 1):
+        placed = materialize(postings.join(connected_components(links), "node", "left").withColumn(
+            "component", F.coalesce("component", "node")), "prefixes")
+        if number == ROUNDS:
+            break
+        # At first every set is its own component, and the smallest one serves many lists.
+        draw = F.xxhash64("node", "shingle", F.lit(number)) if number else F.col("node")
+        drawn = placed.groupBy("shingle", "component", (F.pmod(draw, F.lit(DRAWN)) if number else F.lit(0)).alias("place")).agg(
+            F.count("*").alias("sets"), F.min_by(F.struct("*"), draw).alias("a"))
+        largest = (drawn.groupBy("shingle", "component").agg(F.sum("sets").alias("sets")).groupBy("shingle")
+                   .agg(F.count("*").alias("components"), F.min_by("component", F.struct(-F.col("sets"), "component"))
+                        .alias("component")).where("components > 1"))
+        few = drawn.join(largest, ["shingle", "component"]).select("shingle", "a")
+        links = links.union(materialize(_verified(
+            placed.alias("b").join(few, "shingle").where("a.component <> b.component").where(_may_link(percent))
+            .select(*nodes), sets, percent), "links"))
+    apart = placed.select("shingle", "component").distinct()
     crossing = apart.alias("x").join(apart.alias("y"), "shingle").where("x.component < y.component").select(
         "shingle", F.col("x.component").alias("one"), F.col("y.component").alias("other"))
     between = (crossing.join(placed.alias("a"), (F.col("a.shingle") == crossing.shingle) & (F.col("a.component") == F.col("one")))

@@ -129,25 +129,24 @@ def _linked_sets(sets: DataFrame, percent: int) -> DataFrame:
     for number in range(ROUNDS + 1):
         placed = materialize(postings.join(connected_components(links), "node", "left").withColumn(
             "component", F.coalesce("component", "node")), "prefixes")
+        # The largest component of every list that still holds several.
+        largest = (placed.groupBy("shingle", "component").agg(F.count("*").alias("sets")).groupBy("shingle")
+                   .agg(F.count("*").alias("components"), F.min_by("component", F.struct(-F.col("sets"), "component"))
+                        .alias("largest")).where("components > 1").select("shingle", "largest"))
         if number == ROUNDS:
             break
         # At first every set is its own component, and the smallest one serves many lists.
         draw = F.xxhash64("node", "shingle", F.lit(number)) if number else F.col("node")
-        drawn = placed.groupBy("shingle", "component", (F.pmod(draw, F.lit(DRAWN)) if number else F.lit(0)).alias("place")).agg(
-            F.count("*").alias("sets"), F.min_by(F.struct("*"), draw).alias("a"))
-        largest = (drawn.groupBy("shingle", "component").agg(F.sum("sets").alias("sets")).groupBy("shingle")
-                   .agg(F.count("*").alias("components"), F.min_by("component", F.struct(-F.col("sets"), "component"))
-                        .alias("component")).where("components > 1"))
-        few = drawn.join(largest, ["shingle", "component"]).select("shingle", "a")
+        few = (placed.join(largest, "shingle").where("component = largest")
+               .groupBy("shingle", (F.pmod(draw, F.lit(DRAWN)) if number else F.lit(0)).alias("place"))
+               .agg(F.min_by(F.struct(*placed.columns), draw).alias("a")).select("shingle", "a"))
         links = links.union(materialize(_verified(
             placed.alias("b").join(few, "shingle").where("a.component <> b.component").where(_may_link(percent))
             .select(*nodes), sets, percent), "links"))
-    apart = placed.select("shingle", "component").distinct()
-    crossing = apart.alias("x").join(apart.alias("y"), "shingle").where("x.component < y.component").select(
-        "shingle", F.col("x.component").alias("one"), F.col("y.component").alias("other"))
-    between = (crossing.join(placed.alias("a"), (F.col("a.shingle") == crossing.shingle) & (F.col("a.component") == F.col("one")))
-               .join(placed.alias("b"), (F.col("b.shingle") == crossing.shingle) & (F.col("b.component") == F.col("other")))
-               .where(_may_link(percent)).select(*nodes))
+    outside = placed.join(largest, "shingle").where("component <> largest")
+    apart = (F.col("b.component") == F.col("a.largest")) | (F.col("a.component") < F.col("b.component"))
+    between = outside.alias("a").join(placed.alias("b"), (F.col("a.shingle") == F.col("b.shingle")) & apart
+                                      & _may_link(percent)).select(*nodes)
     return connected_components(links.union(_verified(between, sets, percent)))
 
 

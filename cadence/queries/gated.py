@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from cadence.operators import quality
 from cadence.operators.conform import width_violations
 from cadence.operators.materialize import materialize
+from cadence.operators.releases import Releases
 from cadence.plans import gated
-from cadence.session import use_utc
+from cadence.plans.release import ReleaseRefused, release_star
+from cadence.session import fresh_dir, use_utc
 from cadence.sources.tables import column_mapping, read_table
 
 WHOLE_CATALOG = "song_data/"
@@ -109,6 +111,16 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.run_checks(spark, read_checks(spark, root))
 
 
+def star_release(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild all gated tables and release them if every configured check passes; the report either way."""
+    releases = Releases(spark, fresh_dir(spark, "released"))
+    try:
+        return release_star(gated_staging_events(spark, root), gated_staging_songs(spark, root),
+                            read_checks(spark, root), releases)
+    except ReleaseRefused as refused:
+        return refused.report
+
+
 def staged_width_violations(spark: SparkSession, root: str) -> DataFrame:
     """Staged text columns holding values wider than 256 bytes; such values fail a gated load."""
     events = gated_staging_events(spark, root)

@@ -55,7 +55,9 @@ def drop_shared_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
     return rows.join(drops, [key, version], "left").select(
         *[named(c) for c in docs.columns if c != text],
         F.when(named(dropped).isNull(), named(text).cast("string"))
-        .otherwise(F.array_join(F.transform(kept, lambda i: F.get(_lines(text), i)), "\n"))
+        .otherwise(F.array_join(F.get(F.transform(
+            # The outer function names the lines, so a text is split once and not for every line.
+            F.array(_lines(text)), lambda lines: F.transform(kept, lambda i: F.get(lines, i))), 0), "\n"))
         .alias(text),
         F.size(_lines(text)).cast("long").alias("n_lines"),
         F.coalesce(F.size(named(dropped)), F.lit(0)).cast("long").alias("n_dropped"),

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 from cadence.llm.columns import named, text_or_empty
 
@@ -42,6 +43,23 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(path, pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
 
 
+def load_encoder(path: str) -> Callable[[str], np.ndarray]:
+    """The tokenizer as a function from a text to its ids.
+
+    Its word pattern gives up on a million white-space characters in a row. The slower library
+    that the file is made for encodes such texts.
+    """
+    encoding = load_encoding(path)
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return encoding.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False)
+        except ValueError:
+            return np.array(Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids, "<u4")
+
+    return encode
+
+
 def fullest_window(counts: dict[int, int], capacity: int) -> dict[int, int]:
     """How many of each length to take so that their sum comes closest to ``capacity``.
 
@@ -141,15 +159,14 @@ def pack_documents(docs: DataFrame, tokenizer: str, text: str = "text", doc_id:
             [pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)], names=names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(tokenizer)
+        encode = load_encoder(tokenizer)
         end = np.array([end_id], "<u4")
         number = TaskContext.get().partitionId() << 32
         ids, tokens, held = [], [], 0
         for batch in batches:
             for doc, content in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                found = encoding.encode_to_numpy(content.as_py(), allowed_special="all")
                 ids.append(doc)
-                tokens.append(np.concatenate([found.astype("<u4", copy=False), end]))
+                tokens.append(np.concatenate([encode(content.as_py()), end]))
                 held += len(tokens[-1])
                 if held >= pool_tokens:
                     number, packed = flush(ids, tokens, number)

@@ -138,3 +138,12 @@ def test_components_of_chains_and_stars(spark):
 @pytest.mark.parametrize("operator", [mark_exact_copies, drop_shared_lines, drop_repeated_text, near_copies])
 def test_empty_tables(spark, operator):
     assert operator(table(spark, [])).collect() == []
+
+
+def test_documents_of_very_many_lines(spark):
+    shared = [f"a line that many documents hold, number {i}" for i in range(50_000)]
+    own = [f"a line of one document only, number {i}" for i in range(50_000)]
+    mixed = "\n".join(line for pair in zip(shared, own) for line in pair)
+    texts = [mixed, "\n".join(shared), "\n".join(shared)]
+    got = {r.doc_id: (r.text, r.n_lines, r.n_dropped) for r in drop_shared_lines(table(spark, texts)).collect()}
+    assert got == {1: ("\n".join(own), 100_000, 50_000), 2: ("", 50_000, 50_000), 3: (texts[2], 50_000, 0)}

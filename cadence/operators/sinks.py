@@ -73,15 +73,19 @@ class TableStore:
             raise
 
     def _writer(self, df: DataFrame, partition_by: Sequence[str] | None, sort_by: Sequence[str] = (),
-                number: str | None = None):
+                number: str | None = None, tasks: int | None = None):
         """A writer laid out for the table: rows grouped by partition value and sorted by ``sort_by``.
 
         Sorting within each task (not a global sort) keeps the write a single
         shuffle while giving each file tight min/max statistics on the sort key.
         The column ``number`` gets its unique ids in the task that writes the rows.
+        With ``tasks``, so many tasks share the partition values whatever their volume: where there
+        are thousands of small ones, the number of files costs more time than their bytes.
         No shuffle follows, so a task that runs again cannot repeat another one's ids.
         """
-        if partition_by:
+        if partition_by and tasks:
+            df = df.repartitionByRange(tasks, *partition_by, *sort_by)
+        elif partition_by:
             df = df.hint("rebalance", *partition_by)
         if partition_by or sort_by:
             df = df.sortWithinPartitions(*(partition_by or ()), *sort_by)
@@ -95,8 +99,8 @@ class TableStore:
         self._writer(df, partition_by, sort_by).mode("append").parquet(self.path(name))
 
     def overwrite(self, name: str, df: DataFrame, partition_by: Sequence[str] | None = None,
-                  sort_by: Sequence[str] = (), number: str | None = None) -> None:
-        (self._writer(df, partition_by, sort_by, number).mode("overwrite")
+                  sort_by: Sequence[str] = (), number: str | None = None, tasks: int | None = None) -> None:
+        (self._writer(df, partition_by, sort_by, number, tasks).mode("overwrite")
          .option("partitionOverwriteMode", "static").parquet(self.path(name)))
 
     def replace_slices(self, name: str, df: DataFrame, partition_by: Sequence[str],

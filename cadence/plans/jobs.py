@@ -23,6 +23,7 @@ from cadence.plans.audits import file_date
 from cadence.session import use_utc
 from cadence.sources.files import (
     landed_paths,
+    pack_lines,
     prefix_glob,
     read_delimited,
     read_json,
@@ -117,15 +118,15 @@ def reset_warehouse(store: TableStore) -> None:
 def lake_song_load(spark: SparkSession, song_paths, out: TableStore) -> DataFrame:
     """Song files (schema inferred) to ``songs`` partitioned by year and artist, and ``artists``.
 
-    The files are parsed once into the shared checkpoint folder; both tables
-    are written from that copy. Both writes replace what the tables held, so a
+    Every file is opened once, and the files are parsed once into the shared checkpoint folder; both
+    tables are written from that copy, the many small folders of ``songs`` by all tasks. Both writes replace what the tables held, so a
     rerun gives the same tables. Returns ``songs`` read back with its declared
     types.
     """
     use_utc(spark)
-    raw = materialize(read_json(spark, song_paths, recursive=True))
+    raw = materialize(read_json(spark, pack_lines(spark, song_paths, recursive=True)))
     out.overwrite("songs_table.parquet", lake.songs(raw), partition_by=lake.SONGS_PARTITIONS,
-                  sort_by=["song_id"])
+                  sort_by=["song_id"], tasks=int(spark.conf.get("spark.sql.shuffle.partitions")))
     out.overwrite("artists_table.parquet", lake.artists(raw), sort_by=["artist_id"])
     return out.read("songs_table.parquet", lake.SONGS_SCHEMA)
 
@@ -137,8 +138,8 @@ def lake_log_load(spark: SparkSession, log_paths, song_paths, out: TableStore) -
     replaces the table. Returns ``songplays`` read back.
     """
     use_utc(spark)
-    logs = materialize(read_json(spark, log_paths))
-    songs = materialize(read_json(spark, song_paths, recursive=True))
+    logs = materialize(read_json(spark, pack_lines(spark, log_paths)))
+    songs = materialize(read_json(spark, pack_lines(spark, song_paths, recursive=True)))
     out.overwrite("users_table.parquet", lake.users(logs), sort_by=["user_id"])
     out.overwrite("time_table.parquet", lake.time(logs), partition_by=lake.TIME_PARTITIONS,
                   sort_by=["start_time"])

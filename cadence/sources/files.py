@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cadence.session import fresh_dir
 from cadence.sources.jsonpaths import top_level_key
 
 
@@ -25,6 +26,15 @@ def _empty(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def existing(spark: SparkSession, paths: str | Sequence[str]) -> list[str]:
+    """The paths and globs that match something, so that one without files takes no rows from the others."""
+    def matches(path: str) -> bool:
+        pattern = spark._jvm.org.apache.hadoop.fs.Path(path)
+        return bool(pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern))
+
+    return [path for path in _as_list(paths) if matches(path)]
+
+
 def _missing_path(err: AnalysisException) -> bool:
     text = str(err)
     return "PATH_NOT_FOUND" in text or "Path does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text
@@ -40,7 +50,7 @@ def read_json(spark: SparkSession, paths: str | Sequence[str], schema: T.StructT
     must be set for files holding one pretty-printed object; JSON Lines files
     need it off, as it would read only their first record. ``mode`` defaults
     to FAILFAST so a broken record stops the load instead of becoming NULLs.
-    Paths that match nothing give an empty DataFrame with ``empty_schema``
+    A path that matches nothing adds no rows. If none does, the result is an empty DataFrame with ``empty_schema``
     (or ``schema``) when one is known. ``file_path_column`` names a column to
     add holding each row's file path.
     """
@@ -50,7 +60,7 @@ def read_json(spark: SparkSession, paths: str | Sequence[str], schema: T.StructT
     if schema is not None:
         reader = reader.schema(schema)
     try:
-        df = reader.json(_as_list(paths))
+        df = reader.json(existing(spark, paths) or _as_list(paths))
         if file_path_column:
             df = df.withColumn(file_path_column, F.col("_metadata.file_path"))
         return df
@@ -64,6 +74,18 @@ def read_json(spark: SparkSession, paths: str | Sequence[str], schema: T.StructT
         raise
 
 
+def pack_lines(spark: SparkSession, paths: str | Sequence[str], *, recursive: bool = False) -> str:
+    """Copy the lines of many small files into a few large ones and return their folder.
+
+    Every small file is opened once. Whatever reads the lines more than once, to infer a schema
+    and then to parse them, reads the copy in the shared checkpoint folder.
+    """
+    folder = fresh_dir(spark, "lines")
+    lines = spark.read.text(existing(spark, paths) or _as_list(paths), recursiveFileLookup=recursive)
+    lines.coalesce(4 * spark.sparkContext.defaultParallelism).write.text(folder)
+    return folder
+
+
 def string_schema(keys: Sequence[str]) -> T.StructType:
     """A schema reading each key as text, whatever its JSON type (numbers keep their digits)."""
     return T.StructType([T.StructField(k, T.StringType()) for k in keys])
@@ -93,7 +115,7 @@ def read_json_by_paths(spark: SparkSession, paths: str | Sequence[str], json_pat
     if len(json_paths) != len(names):
         raise ValueError(f"{len(json_paths)} paths for {len(names)} columns")
     try:
-        lines = spark.read.text(_as_list(paths), recursiveFileLookup=recursive)
+        lines = spark.read.text(existing(spark, paths) or _as_list(paths), recursiveFileLookup=recursive)
     except AnalysisException as err:
         if _missing_path(err):
             return _empty(spark, string_schema(names))
@@ -124,7 +146,7 @@ def read_delimited(spark: SparkSession, paths: str | Sequence[str], columns: Seq
     if header_lines < 0:
         raise ValueError("header_lines must not be negative")
     try:
-        lines = spark.read.text(_as_list(paths))
+        lines = spark.read.text(existing(spark, paths) or _as_list(paths))
     except AnalysisException as err:
         if _missing_path(err):
             return _empty(spark, string_schema(columns))

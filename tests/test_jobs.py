@@ -240,3 +240,25 @@ def test_ids_given_while_writing_are_unique(spark, workdir):
     store.overwrite("t", df, partition_by=["month"], number="key")
     back = store.read("t", "key bigint, id bigint, month bigint")
     assert back.select("key").distinct().count() == back.select("id").distinct().count() == 5000
+
+
+def test_backfill_of_a_day_whose_files_are_gone_empties_only_that_day(spark, workdir):
+    write_files(f"{workdir}/raw")
+    root, store = f"{workdir}/raw/log_data", TableStore(spark, f"{workdir}/fact")
+    staged = gated.staging_songs(songs_frame(spark))
+    days = [dt.date(2018, 11, 11), dt.date(2018, 12, 31)]
+    paths = [jobs.day_files(root, d) for d in days]
+    before = jobs.period_backfill(spark, paths, staged, JSON_PATHS, store, days=days)
+    kept = _rows(before.where(F.col("load_date") == days[1]))
+    assert kept and before.where(F.col("load_date") == days[0]).count()
+    missing = [jobs.day_files(f"{workdir}/nowhere", days[0]), paths[1]]
+    after = jobs.period_backfill(spark, missing, staged, JSON_PATHS, store, days=days)
+    assert _rows(after) == kept
+
+
+def test_small_partition_folders_are_spread_over_all_write_tasks(spark, workdir):
+    store = TableStore(spark, workdir)
+    rows = spark.range(400).selectExpr("id % 40 as artist", "id")
+    store.overwrite("songs", rows, ["artist"], ["id"], tasks=8)
+    tasks = {name.split("-")[1] for _, _, names in os.walk(store.path("songs")) for name in names if name.startswith("part-")}
+    assert len(tasks) == 8 and store.read("songs", "artist bigint, id bigint").count() == 400

@@ -12,6 +12,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from cadence.sources import files
 from cadence.sources.files import (
     landed_paths,
     read_delimited,
@@ -129,3 +130,25 @@ def test_render_period_and_landing_window(spark):
         "file_path string, landed_at timestamp")
     got = landed_paths(manifest, dt.datetime(2018, 12, 1), dt.datetime(2019, 1, 1))
     assert [r.file_path for r in got.collect()] == ["b"]
+
+
+def test_a_path_without_files_takes_no_rows_from_the_others(spark, workdir):
+    for day in (1, 3):
+        os.makedirs(f"{workdir}/{day}")
+        with open(f"{workdir}/{day}/log.json", "w", encoding="utf-8") as file:
+            file.write(f'{{"ts":{day}}}\n')
+    paths = [f"{workdir}/{day}/*.json" for day in (1, 2, 3)]
+    assert files.read_json(spark, paths, "ts bigint").count() == 2
+    assert files.read_json(spark, paths).count() == 2
+    assert files.read_json_by_name(spark, paths, ["ts"]).count() == 2
+    assert files.read_json_by_paths(spark, paths, ["$['ts']"], ["ts"]).count() == 2
+    assert files.read_delimited(spark, paths, ["line"], header_lines=0).count() == 2
+    assert files.read_json(spark, paths[1:2], "ts bigint").count() == 0
+
+
+def test_many_small_files_become_few(spark, workdir):
+    for number in range(60):
+        with open(f"{workdir}/{number}.json", "w", encoding="utf-8") as file:
+            file.write(f'{{"ts":{number}}}')
+    packed = files.pack_lines(spark, workdir)
+    assert sorted(r.ts for r in files.read_json(spark, packed).collect()) == list(range(60))

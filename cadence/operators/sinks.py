@@ -64,14 +64,28 @@ class TableStore:
     def read(self, name: str, schema: T.StructType | str) -> DataFrame:
         """The table's rows in the schema's column order; an absent table reads as empty."""
         st = _schema(self.spark, schema)
+
+        def rows(path: str) -> DataFrame:
+            return self.spark.read.schema(st).parquet(path).select(*[F.col(f"`{f.name}`") for f in st.fields])
+
         try:
-            df = self.spark.read.schema(st).parquet(self.path(name))
-            return df.select(*[F.col(f"`{f.name}`") for f in st.fields])
+            return rows(self.path(name))
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-                return self.spark.createDataFrame([], schema)
+                aside = self._moved_aside(name)
+                return rows(aside) if aside else self.spark.createDataFrame([], schema)
             raise
 
+    def _moved_aside(self, name: str) -> str | None:
+        """Where a reload that broke off between its two moves left the table's old rows, if one did."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path
+        table = path(self.path(name))
+        files = table.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if files.exists(table):
+            return None
+        found = files.globStatus(path(f"{self.root}/_staging/{name}-{'?' * 12}-replaced"))
+        return max(found, key=lambda f: f.getModificationTime()).getPath().toString() if found else None
+
     def _writer(self, df: DataFrame, partition_by: Sequence[str] | None, sort_by: Sequence[str] = (),
                 number: str | None = None, tasks: int | None = None):
         """A writer laid out for the table: rows grouped by partition value and sorted by ``sort_by``.
@@ -96,6 +110,9 @@ class TableStore:
 
     def append(self, name: str, df: DataFrame, partition_by: Sequence[str] | None = None,
                sort_by: Sequence[str] = ()) -> None:
+        aside = self._moved_aside(name)
+        if aside:
+            self._swap(aside, self.path(name))
         self._writer(df, partition_by, sort_by).mode("append").parquet(self.path(name))
 
     def overwrite(self, name: str, df: DataFrame, partition_by: Sequence[str] | None = None,

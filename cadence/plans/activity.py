@@ -300,8 +300,8 @@ def plays_by_state(logs: DataFrame) -> DataFrame:
 
 
 def approx_daily_listeners(logs: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per UTC day, an estimate of distinct listeners (HyperLogLog++, relative std. error ``rsd``)."""
-    return logs.groupBy(utc_date(F.col("ts")).alias("day")).agg(
+    """Per UTC day with any listener, an estimate of how many there were (HyperLogLog++, relative std. error ``rsd``)."""
+    return logs.where(F.col("userId") != "").groupBy(utc_date(F.col("ts")).alias("day")).agg(
         F.approx_count_distinct(listener(), rsd).alias("listeners"))
 
 

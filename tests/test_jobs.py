@@ -262,3 +262,16 @@ def test_small_partition_folders_are_spread_over_all_write_tasks(spark, workdir)
     store.overwrite("songs", rows, ["artist"], ["id"], tasks=8)
     tasks = {name.split("-")[1] for _, _, names in os.walk(store.path("songs")) for name in names if name.startswith("part-")}
     assert len(tasks) == 8 and store.read("songs", "artist bigint, id bigint").count() == 400
+
+
+def test_a_reload_that_breaks_off_between_its_moves_loses_no_row(spark, workdir):
+    store = TableStore(spark, workdir)
+    store.append("users", spark.range(3))
+    store.reload("users", spark.range(5), "id bigint")
+    # The old rows were moved aside and the process was lost before the new ones took their place.
+    os.rename(store.path("users"), f"{workdir}/_staging/users-0123456789ab-replaced")
+    assert store.read("users", "id bigint").count() == 5
+    store.append("users", spark.range(2))
+    assert store.read("users", "id bigint").count() == 7
+    store.reload("users", spark.range(1), "id bigint")
+    assert store.read("users", "id bigint").count() == 1

@@ -1,91 +1,26 @@
 """Streaming gap sessions: per listener, events at most 30 minutes apart form one session.
 
-Sessions are kept per listener in streaming state. Each micro-batch merges
-the listener's new events into their open sessions (a late event can extend a
-session or join two). A session is closed, and emitted once as final, when the
-watermark (latest event time minus the allowed lateness) has passed its last
-event by more than the gap, as no later line can then reach it. Every call
-also emits the listener's current open sessions, and each micro-batch is
-written to its own slice of the sink, so the sink always holds the current
-picture: ``read_sessions`` combines the closed sessions with the open ones of
-each listener's latest micro-batch. Work is keyed by listener,
-and state holds only sessions that can still change.
+Sessions are Spark's session windows. Every task first merges its own events into
+sessions, so of a listener with very many events only a few partial sessions are
+shuffled. A session is written once, when the watermark (latest event time minus the
+allowed lateness) has passed its end, as no later line can reach it then. State holds
+only sessions that can still change.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cadence.plans.gated import PLAY_PAGE
 from cadence.sources.tables import LOG_KEYS
-from cadence.streaming.logs import read_log_stream, read_sink, run
+from cadence.streaming.logs import read_log_stream, read_sink, read_state, run
 
 GAP_MS = 30 * 60 * 1000
 
-OUTPUT_SCHEMA = "user_id string, start_ms bigint, last_ms bigint, events bigint, plays bigint, closed boolean"
-STATE_SCHEMA = "starts array<bigint>, lasts array<bigint>, events array<bigint>, plays array<bigint>"
-
-
-def merge_sessions(start: np.ndarray, last: np.ndarray, events: np.ndarray, plays: np.ndarray,
-                   gap_ms: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Merge intervals (start, last, events, plays) whose gap is at most ``gap_ms``.
-
-    Items are open sessions and single events alike; returns the sessions
-    they form, in start order, as arrays (start, last, events, plays).
-    """
-    if len(start) == 0:
-        return start, last, events, plays
-    order = np.lexsort((last, start))
-    start, last, events, plays = start[order], last[order], events[order], plays[order]
-    reach = np.maximum.accumulate(last)
-    begins = np.empty(len(start), dtype=bool)
-    begins[0] = True
-    begins[1:] = (start[1:] - reach[:-1]) > gap_ms
-    idx = np.flatnonzero(begins)
-    return (start[idx], np.maximum.reduceat(last, idx),
-            np.add.reduceat(events, idx), np.add.reduceat(plays, idx))
-
-
-def _session_step(gap_ms: int):
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        user = key[0]
-        if state.exists:
-            starts, lasts, events, plays = state.get
-            parts = [(np.asarray(starts, dtype=np.int64), np.asarray(lasts, dtype=np.int64),
-                      np.asarray(events, dtype=np.int64), np.asarray(plays, dtype=np.int64))]
-        else:
-            parts = []
-        if not state.hasTimedOut:
-            for pdf in batches:
-                ts = pdf["ts"].to_numpy(dtype=np.int64)
-                parts.append((ts, ts, np.ones(len(ts), dtype=np.int64),
-                              pdf["is_play"].to_numpy(dtype=np.int64)))
-        cols = [np.concatenate([p[i] for p in parts]) if parts else np.empty(0, dtype=np.int64)
-                for i in range(4)]
-        start, last, events, plays = merge_sessions(*cols, gap_ms)
-        watermark = state.getCurrentWatermarkMs()
-        # Lines older than the watermark no longer arrive, so a session whose last
-        # event is more than the gap before the watermark can no longer change.
-        done = (last + gap_ms) < watermark if watermark > 0 else np.zeros(len(start), dtype=bool)
-        still = ~done
-        if still.any():
-            state.update((start[still].tolist(), last[still].tolist(),
-                          events[still].tolist(), plays[still].tolist()))
-            state.setTimeoutTimestamp(int(last[still].min()) + gap_ms + 1)
-        else:
-            state.remove()
-        yield pd.DataFrame({
-            "user_id": np.full(len(start), user, dtype=object),
-            "start_ms": start, "last_ms": last, "events": events, "plays": plays, "closed": done,
-        })
-    return step
+SESSION_SCHEMA = "user_id string, session_start timestamp, session_end timestamp, events bigint, plays bigint"
+MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
 
 def gap_sessions_stream(spark: SparkSession, glob: str, sink: str, checkpoint: str, *,
@@ -93,44 +28,30 @@ def gap_sessions_stream(spark: SparkSession, glob: str, sink: str, checkpoint: s
                         max_files_per_trigger: int | None = None,
                         available_now: bool = True,
                         state_partitions: int | None = None) -> StreamingQuery:
-    """Stream listener sessions (``gap_ms`` of inactivity ends one) into a Parquet sink.
+    """Append listener sessions (``gap_ms`` of inactivity ends one) to a Parquet sink, each once.
 
-    Repeated lines are dropped within the watermark first. Each micro-batch's
-    output is written to its own ``batch_id`` slice, so a replayed batch
-    rewrites the same rows.
+    A pause of exactly ``gap_ms`` does not end a session. Repeated lines are dropped
+    within the watermark first. The sink commits every micro-batch together with the
+    checkpoint, so a restart repeats no session.
     """
     lines = read_log_stream(spark, glob, max_files_per_trigger).drop("log_file")
     unique = lines.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(list(LOG_KEYS))
-    events = unique.where(F.col("userId").isNotNull() & (F.col("userId") != "")).select(
-        "userId", "ts", (F.col("page") == PLAY_PAGE).alias("is_play"), "event_time")
-    sessions = events.groupBy("userId").applyInPandasWithState(
-        _session_step(gap_ms), OUTPUT_SCHEMA, STATE_SCHEMA, "update",
-        GroupStateTimeout.EventTimeTimeout)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(sink))
-
-    writer = (sessions.writeStream.outputMode("update").foreachBatch(write_batch)
-              .option("checkpointLocation", checkpoint))
-    return run(writer, available_now, state_partitions)
-
-
-def read_sessions(spark: SparkSession, sink: str, gap_ms: int = GAP_MS) -> DataFrame:
-    """Current sessions: all closed ones plus the open ones of each listener's latest micro-batch.
-
-    A listener's call in a micro-batch emits all of their sessions that
-    changed state: the ones it closed and every one still open. Open rows of
-    earlier micro-batches are therefore superseded (a call that closed
-    everything emits no open rows).
-    """
-    rows = read_sink(spark, sink, OUTPUT_SCHEMA + ", batch_id bigint")
-    latest = rows.groupBy("user_id").agg(F.max("batch_id").alias("latest"))
-    current = rows.join(latest, "user_id").where(
-        F.col("closed") | (F.col("batch_id") == F.col("latest")))
-    return current.select(
-        "user_id",
-        F.timestamp_millis("start_ms").alias("session_start"),
-        F.timestamp_millis(F.col("last_ms") + F.lit(gap_ms)).alias("session_end"),
-        "events", "plays",
-    )
+    sessions = (unique.where(F.col("userId") != "")
+                .groupBy("userId", F.session_window("event_time", f"{gap_ms} milliseconds"))
+                .agg(F.count("*").alias("events"), F.count_if(F.col("page") == PLAY_PAGE).alias("plays")))
+    names = spark.createDataFrame([], SESSION_SCHEMA).columns
+    writer = (sessions.select("userId", "session_window.start", "session_window.end", "events", "plays").toDF(*names)
+              .writeStream.format("parquet").outputMode("append")
+              .option("path", sink).option("checkpointLocation", checkpoint))
+    return run(writer, available_now, state_partitions, MERGE_BEFORE_SHUFFLE)
+
+
+def read_sessions(spark: SparkSession, sink: str, checkpoint: str | None = None) -> DataFrame:
+    """The closed sessions; with the ``checkpoint`` of a stream that has stopped, also those still open."""
+    closed = read_sink(spark, sink, SESSION_SCHEMA)
+    if checkpoint is None:
+        return closed
+    state = read_state(spark, checkpoint, 0, "value struct<listener: string, window: struct<start: timestamp, "
+                                             "end: timestamp>, events: bigint, plays: bigint>")
+    return closed.unionAll(state.select("value.listener", "value.window.start", "value.window.end",
+                                        "value.events", "value.plays"))

@@ -80,9 +80,11 @@ def test_hourly_and_sessions_equal_batch_after_restart(spark, workdir):
     _land(land, records[2:])
     logs.hourly_plays_stream(spark, glob, f"{workdir}/h", f"{workdir}/hc")
     sessions.gap_sessions_stream(spark, glob, f"{workdir}/s", f"{workdir}/sc")
-    hourly = {(r.window_start.hour, r.plays, r.listeners) for r in logs.read_hourly(spark, f"{workdir}/h").collect()}
+    hourly = {(r.window_start.hour, r.plays, r.listeners) for r in logs.read_hourly(
+        spark, f"{workdir}/h", f"{workdir}/hc").collect()}
     assert hourly == {(2, 2, 1), (0, 1, 1), (1, 1, 1)}
-    got = sorted((r.user_id, r.events, r.plays) for r in sessions.read_sessions(spark, f"{workdir}/s").collect())
+    got = sorted((r.user_id, r.events, r.plays) for r in sessions.read_sessions(
+        spark, f"{workdir}/s", f"{workdir}/sc").collect())
     assert got == [("1", 2, 2), ("2", 1, 1), ("2", 1, 1), ("3", 1, 0)]
 
 
@@ -100,11 +102,31 @@ def test_state_partitions_apply_to_the_stream_only(spark, workdir):
 def test_a_line_beyond_the_lateness_fails_the_run(spark, workdir):
     land, sink, ckpt = f"{workdir}/land", f"{workdir}/sink", f"{workdir}/ckpt"
     glob = f"{land}/log_data/*/*/*.json"
-    assert logs.read_hourly(spark, sink).count() == sessions.read_sessions(spark, sink).count() == 0
+    assert logs.read_hourly(spark, sink, ckpt).count() == sessions.read_sessions(spark, sink, ckpt).count() == 0
     first = log_records()[0]
     _land(land, [{**first, "ts": first["ts"] + 10 * 86_400_000}])
     logs.hourly_plays_stream(spark, glob, sink, ckpt)
     _land(land, [first])
     with pytest.raises(logs.LateRowsError, match="1 rows"):
         logs.hourly_plays_stream(spark, glob, sink, ckpt)
-    assert logs.read_hourly(spark, sink).count() == 1
+    assert logs.read_hourly(spark, sink, ckpt).count() == 1
+
+
+def test_closed_hours_and_sessions_are_written_once(spark, workdir):
+    """A listener made up for the test pauses for exactly half an hour, then for a millisecond more."""
+    land, first = f"{workdir}/land", log_records()[0]
+    glob, minute, start = f"{land}/log_data/*/*/*.json", 60_000, first["ts"] // 3_600_000 * 3_600_000
+    offsets = [0, 10, 20, 50, 80 + 1 / minute]
+    jobs = {"h": logs.hourly_plays_stream, "s": sessions.gap_sessions_stream}
+    _land(land, [{**first, "ts": start + round(m * minute)} for m in offsets])
+    for days in (0, 10, 20):  # later plays close what came before
+        _land(land, [{**first, "ts": start + days * 86_400_000 + 7_200_000}])
+        for name, job in jobs.items():
+            job(spark, glob, f"{workdir}/{name}", f"{workdir}/{name}c")
+    hours = logs.read_hourly(spark, f"{workdir}/h")
+    assert sorted((r.plays, r.listeners) for r in hours.collect()) == [(1, 1), (1, 1), (1, 1), (4, 1)]
+    closed = sessions.read_sessions(spark, f"{workdir}/s")
+    assert sorted(((r.session_end - r.session_start).total_seconds() / 60, r.events) for r in closed.collect()) == [
+        (30, 1), (30, 1), (30, 1), (80, 4)]
+    assert logs.read_hourly(spark, f"{workdir}/h", f"{workdir}/hc").count() == 5
+    assert sessions.read_sessions(spark, f"{workdir}/s", f"{workdir}/sc").count() == 5

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cadence.llm.columns import (
     ASCII_SPACE, id_or_none, lower_ascii, named, text_or_empty, unused,
 )
+from cadence.operators.materialize import materialize
 
 
 def _lines(text: str) -> Column:
@@ -43,9 +44,11 @@ def drop_shared_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
              # Two hashes with different seeds: 128 bits tell the lines of any corpus apart.
              .select("doc", "version", "position",
                      F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2")))
-    shared = (lines.groupBy("h1", "h2")
-              .agg(F.count_distinct("doc").alias("docs"), F.max("doc").alias("keeper"))
-              .where(F.col("docs") >= min_docs).select("h1", "h2", "keeper"))
+    # Written first: once its size is known, a short list goes to the lines of every task, and the copies
+    # of a very common line need not meet in one.
+    shared = materialize(
+        lines.groupBy("h1", "h2").agg(F.count_distinct("doc").alias("docs"), F.max("doc").alias("keeper"))
+        .where(F.col("docs") >= min_docs).select("h1", "h2", "keeper"), "shared-lines")
     drops = (lines.join(shared, ["h1", "h2"]).where(F.col("doc") != F.col("keeper"))
              .groupBy(F.col("doc").alias(key), F.col("version").alias(version))
              # Repeated rows give each position more than once.

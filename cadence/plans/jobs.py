@@ -316,8 +316,8 @@ def period_backfill(spark: SparkSession, log_paths, staged_songs: DataFrame,
 
 
 def day_files(log_root: str, day: dt.date) -> str:
-    """Glob of every shard's log file for one day, e.g. ``log_data/2018/11/2018-11-12-events*.json``."""
-    return f"{log_root.rstrip('/')}/{day:%Y}/{day:%m}/{day:%Y-%m-%d}-events*.json"
+    """Glob of every shard's log file for one day, plain (``log_data/2018/11/2018-11-12-events*.json``) or gzipped."""
+    return f"{log_root.rstrip('/')}/{day:%Y}/{day:%m}/{day:%Y-%m-%d}-events*.json{{,.gz}}"
 
 
 def landed_files_load(spark: SparkSession, manifest: DataFrame, raw_logs: DataFrame,

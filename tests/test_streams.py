@@ -130,3 +130,10 @@ def test_closed_hours_and_sessions_are_written_once(spark, workdir):
         (30, 1), (30, 1), (30, 1), (80, 4)]
     assert logs.read_hourly(spark, f"{workdir}/h", f"{workdir}/hc").count() == 5
     assert sessions.read_sessions(spark, f"{workdir}/s", f"{workdir}/sc").count() == 5
+
+
+def test_session_stream_remembers_lines_by_a_digest(spark, workdir):
+    _land(f"{workdir}/land", log_records())
+    sessions.gap_sessions_stream(spark, f"{workdir}/land/log_data/*/*/*.json", f"{workdir}/sink", f"{workdir}/ckpt")
+    state = spark.read.format("statestore").option("operatorId", 1).load(f"{workdir}/ckpt")
+    assert state.select("key.*").columns == ["line"]

@@ -137,3 +137,10 @@ def test_session_stream_remembers_lines_by_a_digest(spark, workdir):
     sessions.gap_sessions_stream(spark, f"{workdir}/land/log_data/*/*/*.json", f"{workdir}/sink", f"{workdir}/ckpt")
     state = spark.read.format("statestore").option("operatorId", 1).load(f"{workdir}/ckpt")
     assert state.select("key.*").columns == ["line"]
+
+
+def test_hourly_stream_remembers_lines_by_a_digest(spark, workdir):
+    _land(f"{workdir}/land", log_records())
+    logs.hourly_plays_stream(spark, f"{workdir}/land/log_data/*/*/*.json", f"{workdir}/sink", f"{workdir}/ckpt")
+    state = spark.read.format("statestore").option("operatorId", 2).load(f"{workdir}/ckpt")
+    assert state.select("key.*").columns == ["line"]

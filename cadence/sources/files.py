@@ -75,14 +75,14 @@ def read_json(spark: SparkSession, paths: str | Sequence[str], schema: T.StructT
 
 
 def pack_lines(spark: SparkSession, paths: str | Sequence[str], *, recursive: bool = False) -> str:
-    """Copy the lines of many small files into a few large ones and return their folder.
+    """Copy the lines of many small files into a few large, gzipped ones and return their folder.
 
     Every small file is opened once. Whatever reads the lines more than once, to infer a schema
     and then to parse them, reads the copy in the shared checkpoint folder.
     """
     folder = fresh_dir(spark, "lines")
     lines = spark.read.text(existing(spark, paths) or _as_list(paths), recursiveFileLookup=recursive)
-    lines.coalesce(4 * spark.sparkContext.defaultParallelism).write.text(folder)
+    lines.coalesce(4 * spark.sparkContext.defaultParallelism).write.text(folder, compression="gzip")
     return folder
 
 

@@ -152,3 +152,4 @@ def test_many_small_files_become_few(spark, workdir):
             file.write(f'{{"ts":{number}}}')
     packed = files.pack_lines(spark, workdir)
     assert sorted(r.ts for r in files.read_json(spark, packed).collect()) == list(range(60))
+    assert all(f.endswith(".gz") for f in spark.read.text(packed).inputFiles())

@@ -144,3 +144,12 @@ def test_hourly_stream_remembers_lines_by_a_digest(spark, workdir):
     logs.hourly_plays_stream(spark, f"{workdir}/land/log_data/*/*/*.json", f"{workdir}/sink", f"{workdir}/ckpt")
     state = spark.read.format("statestore").option("operatorId", 2).load(f"{workdir}/ckpt")
     assert state.select("key.*").columns == ["line"]
+
+
+def test_new_events_shuffle_lines_once(spark):
+    lines = logs_frame(spark)
+    stored = lines.limit(1).localCheckpoint()
+    fresh = dedupe.new_events(lines, stored)
+    assert fresh.count() == lines.drop("log_file").distinct().count() - 1
+    plan = dedupe.new_events(lines, stored)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1

@@ -307,10 +307,13 @@ def period_backfill(spark: SparkSession, log_paths, staged_songs: DataFrame,
     raw = read_json(spark, log_paths, LOG_SCHEMA, file_path_column="log_file")
     rows = gated_fact_rows(raw, staged_songs, json_paths, keep=("log_file",))
     name = F.substring_index("log_file", "/", -1)
-    sliced = materialize(rows.withColumn("load_date", file_date(name)).drop("log_file"))
-    found = {r.load_date for r in sliced.select("load_date").distinct().collect()}
+    sliced = rows.withColumn("load_date", file_date(name)).drop("log_file")
+    emptied = set(days)
+    if days:  # Only then are the rows read twice.
+        sliced = materialize(sliced)
+        emptied -= {r.load_date for r in sliced.select("load_date").distinct().collect()}
     store.replace_slices(table, sliced, ["load_date"])
-    for day in set(days) - found:
+    for day in emptied:
         store.overwrite(f"{table}/load_date={day}", spark.createDataFrame([], gated.SONGPLAYS_SCHEMA))
     return store.read(table, gated.SONGPLAYS_SCHEMA + ", load_date date")
 

@@ -19,7 +19,8 @@ def song_steps(logs: DataFrame) -> DataFrame:
     each hour is ordered on its own, and the last play of one hour meets the first of the next
     hour that has any. So an endless session is spread over many tasks.
     """
-    plays = collapse_repeats(logs.where(F.col("page") == PLAY_PAGE)).select(
+    plays = collapse_repeats(logs.where(F.col("page") == PLAY_PAGE),
+                             ["sessionId", "ts", "itemInSession", "song", "artist"]).select(
         "sessionId", F.floor(F.col("ts") / BUCKET_MS).alias("hour"),
         F.struct("ts", "itemInSession", "song", "artist").alias("play"))
     in_hour = Window.partitionBy("sessionId", "hour").orderBy("play")

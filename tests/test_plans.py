@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from cadence.operators.dedupe import collapse_repeats
 from cadence.queries import activity, audits, gated, lake, warehouse
 
 
@@ -49,3 +50,13 @@ def test_per_listener_windows_are_split_by_time_bucket(spark, sf001):
     # The window over events is partitioned by listener and hour; the only window
     # partitioned by listener alone runs over one summary row per (listener, hour).
     assert any("userId" in p and "_bucket" in p for p in partitions)
+
+
+def test_repeats_are_collapsed_without_moving_whole_rows(spark):
+    rows = spark.createDataFrame([("a", 1, None, "x", 0.0), ("b", 1, None, "x", -0.0), ("a", 1, "x", None, 0.0)],
+                                 "log_file string, ts int, song string, userAgent string, length double")
+    events = collapse_repeats(rows, ["ts"])
+    assert [r.ts for r in events.collect()] == [1, 1]
+    aggregate = next(line for line in events._jdf.queryExecution().optimizedPlan().toString().splitlines()
+                     if "Aggregate" in line)
+    assert "userAgent" not in aggregate

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from cadence.operators.dedupe import collapse_repeats
+from cadence.operators.ranking import top_k_per_group
 from cadence.queries import activity, audits, gated, lake, warehouse
 
 
@@ -60,3 +61,11 @@ def test_repeats_are_collapsed_without_moving_whole_rows(spark):
     aggregate = next(line for line in events._jdf.queryExecution().optimizedPlan().toString().splitlines()
                      if "Aggregate" in line)
     assert "userAgent" not in aggregate
+
+
+def test_only_the_first_rows_of_a_group_are_shuffled(spark):
+    top = top_k_per_group(spark.range(9).selectExpr("id % 2 AS g", "id"), ["g"], ["id"], 2)
+    plan = plan_of(top)
+    assert plan.count("Exchange ") == 1
+    assert "WindowGroupLimit" in plan[plan.index("Exchange "):]
+    assert sorted((r.g, r.id, r["rank"]) for r in top.collect()) == [(0, 0, 1), (0, 2, 2), (1, 1, 1), (1, 3, 2)]

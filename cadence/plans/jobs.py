@@ -83,7 +83,7 @@ def warehouse_load(spark: SparkSession, log_paths, song_paths, json_paths: Seque
     top = store.max_value("songplays", "songplay_id", warehouse.SONGPLAYS_SCHEMA)
     offset = 0 if top is None else int(top) + 1
     tables = [
-        ("songplays", lambda: warehouse.songplays(events, songs, offset), warehouse.SONGPLAYS_SCHEMA),
+        ("songplays", lambda: warehouse.new_songplays(events, songs, offset), warehouse.SONGPLAYS_SCHEMA),
         ("users", lambda: warehouse.users(events), warehouse.USERS_SCHEMA),
         ("songs", lambda: warehouse.songs(songs), warehouse.SONGS_SCHEMA),
         ("artists", lambda: warehouse.artists(songs), warehouse.ARTISTS_SCHEMA),

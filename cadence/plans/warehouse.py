@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadence.functions.calendar import calendar_parts
+from cadence.functions.keys import sparse_id
 from cadence.operators.conform import Field, conform
 from cadence.operators.joins import equi_join
 from cadence.operators.keys import dense_ids
@@ -107,6 +108,15 @@ def songplays(events: DataFrame, songs: DataFrame, id_offset: int = 0) -> DataFr
     return dense_ids(songplays_rows(events, songs), "songplay_id", start=id_offset)
 
 
+def new_songplays(events: DataFrame, songs: DataFrame, id_offset: int = 0) -> DataFrame:
+    """The warehouse fact to be stored: ``songplay_id`` is unique and ``id_offset`` or more, with gaps.
+
+    The task that writes a row gives it its id, so the rows are computed and shuffled once. Numbers
+    without gaps need the size of every bucket first, and with it all rows a second time.
+    """
+    return songplays_rows(events, songs).select(sparse_id(id_offset).alias("songplay_id"), "*")
+
+
 def users(events: DataFrame) -> DataFrame:
     """Distinct listener profiles from staged events of any page that carry a user id."""
     return events.where(F.col("userid").isNotNull()).select(

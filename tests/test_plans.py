@@ -8,6 +8,7 @@ import pytest
 
 from cadence.operators.dedupe import collapse_repeats
 from cadence.operators.ranking import top_k_per_group
+from cadence.plans.warehouse import new_songplays
 from cadence.queries import activity, audits, gated, lake, warehouse
 
 
@@ -69,3 +70,11 @@ def test_only_the_first_rows_of_a_group_are_shuffled(spark):
     assert plan.count("Exchange ") == 1
     assert "WindowGroupLimit" in plan[plan.index("Exchange "):]
     assert sorted((r.g, r.id, r["rank"]) for r in top.collect()) == [(0, 0, 1), (0, 2, 2), (1, 1, 1), (1, 3, 2)]
+
+
+def test_stored_fact_is_computed_once(spark, sf001):
+    events, songs = warehouse.warehouse_staging_events(spark, sf001), warehouse.warehouse_staging_songs(spark, sf001)
+    fact = new_songplays(events, songs, id_offset=7)
+    assert len(re.findall(r"Join \[", plan_of(fact))) == 1
+    ids = [r.songplay_id for r in fact.select("songplay_id").collect()]
+    assert ids and min(ids) >= 7 and len(set(ids)) == len(ids)

@@ -14,6 +14,7 @@ from cadence.operators.dedupe import repeated_groups
 from cadence.operators.joins import equi_join
 
 PLAY_PAGE = "NextSong"
+HOUR_MS = 3_600_000
 # Date embedded in a log file name, e.g. log_data/2018/11/2018-11-12-events-s00.json.
 FILE_DATE_PATTERN = r"(\d{4}-\d{2}-\d{2})"
 
@@ -34,7 +35,8 @@ def _listener() -> F.Column:
 
 def repeated_log_lines(logs: DataFrame) -> DataFrame:
     """Log lines delivered more than once: the line, its copies and the files holding them."""
-    return repeated_groups(logs, "log_file")
+    # Lines of one session have most of their text in common. Hours split an endless session.
+    return repeated_groups(logs, "log_file", near=[F.col("sessionId"), F.floor(F.col("ts") / HOUR_MS)])
 
 
 def late_rows_report(logs: DataFrame) -> DataFrame:

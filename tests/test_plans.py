@@ -72,6 +72,10 @@ def test_only_the_first_rows_of_a_group_are_shuffled(spark):
     assert sorted((r.g, r.id, r["rank"]) for r in top.collect()) == [(0, 0, 1), (0, 2, 2), (1, 1, 1), (1, 3, 2)]
 
 
+def test_repeated_lines_are_shuffled_once(spark, sf001):
+    assert plan_of(audits.repeated_log_lines(spark, sf001)).count("Exchange ") == 1
+
+
 def test_stored_fact_is_computed_once(spark, sf001):
     events, songs = warehouse.warehouse_staging_events(spark, sf001), warehouse.warehouse_staging_songs(spark, sf001)
     fact = new_songplays(events, songs, id_offset=7)

@@ -72,6 +72,11 @@ def test_only_the_first_rows_of_a_group_are_shuffled(spark):
     assert sorted((r.g, r.id, r["rank"]) for r in top.collect()) == [(0, 0, 1), (0, 2, 2), (1, 1, 1), (1, 3, 2)]
 
 
+def test_repeats_are_recognised_by_numbers(spark, sf001):
+    plan = plan_of(activity.daily_active_users(spark, sf001))
+    assert "xxhash64" in plan and "to_json" not in plan.lower() and "sha2" not in plan
+
+
 def test_repeated_lines_are_shuffled_once(spark, sf001):
     assert plan_of(audits.repeated_log_lines(spark, sf001)).count("Exchange ") == 1
 

@@ -10,9 +10,11 @@ into order: sampled splitters deal them into ranges by the leading bytes of thei
 anchor, and each range is sorted by multikey quicksort, which leaves equal suffixes
 next to each other. Equal anchors never lie on both sides of a splitter.
 
-A passage that very many documents quote has as many different surroundings. Its
-anchor would fill one range, so the suffixes of such anchors are compared by hash,
-each on its own, and spread over all tasks.
+A passage that very many documents quote has as many different surroundings, and its
+anchor would fill one range. The texts around such anchors are searched in the same way
+again, as documents of their own with a longer anchor. That leaves fewer suffixes at the
+edges each time, until an anchor is a whole suffix and has no surroundings. So every text
+takes a few runs, not a row for each suffix.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.llm.batches import with_batch_columns
@@ -57,14 +59,13 @@ def _mixed(hashes: np.ndarray) -> np.ndarray:
     return hashes * np.uint64(MIX)
 
 
-def suffix_runs(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
-    """Runs of neighbouring suffixes with the same anchor, over texts laid end to end.
+def suffix_runs(texts: list[bytes], length: int, anchor: int) -> tuple[np.ndarray, ...]:
+    """Runs of neighbouring suffixes with the same anchor of ``anchor`` bytes, over texts laid end to end.
 
     Returns for each run its start, its number of suffixes, the anchor's start,
     the anchor's hash and the hash of the whole run's text. Suffixes shorter than
     ``length`` bytes are in no run.
     """
-    anchor = max(1, length // 3)
     joined = np.frombuffer(b"".join(texts), np.uint8)
     total, width = len(joined) - length + 1, length - anchor + 1
     if total < 1:
@@ -93,15 +94,16 @@ def suffix_runs(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     return starts, counts, places, anchors[places].view(np.int64), whole.view(np.int64)
 
 
-def _chunks(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[list[tuple[int, int]], list[bytes]]]:
-    """Texts of (key, text) batches in chunks, each text with its key and its first byte's place in the document."""
+def _chunks(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[list[tuple[int, ...]], list[bytes]]]:
+    """Texts of (keys, text) batches in chunks, each text with its keys and its first byte's place in the document."""
     sources, texts, size = [], [], 0
     for batch in batches:
-        for key, value in zip(batch.column(0).to_pylist(), batch.column(1)):
+        *keys, values = batch.columns
+        for *key, value in zip(*[k.to_pylist() for k in keys], values):
             text = value.as_py()
             for start in range(0, len(text) - length + 1, CHUNK):
                 part = text[start:start + CHUNK + length - 1]
-                sources.append((key, start))
+                sources.append((*key, start))
                 texts.append(part)
                 size += len(part)
                 if size >= CHUNK:
@@ -116,27 +118,29 @@ def _in_filter(anchors: np.ndarray, words: np.ndarray) -> np.ndarray:
     return (words[place >> 6] >> (place & 63) & 1).astype(bool)
 
 
-def _runs(docs: DataFrame, length: int, wanted: np.ndarray | None = None) -> DataFrame:
-    """(anchor, run, doc, start, suffixes) of the runs in the (key, text) rows of ``docs``.
+def _runs(docs: DataFrame, length: int, anchor: int, wanted: np.ndarray | None = None) -> DataFrame:
+    """(anchor, run, keys, start, suffixes) of the runs in the (keys, text) rows of ``docs``.
 
     With a filter ``wanted``, only runs whose anchor is in it.
     """
     shared = None if wanted is None else docs.sparkSession.sparkContext.broadcast(wanted)
+    names = docs.columns[:-1]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for sources, texts in _chunks(batches, length):
-            starts, counts, _, anchors, whole = suffix_runs(texts, length)
+            starts, counts, _, anchors, whole = suffix_runs(texts, length, anchor)
             if shared is not None:
                 hits = _in_filter(anchors, shared.value)
                 starts, counts, anchors, whole = starts[hits], counts[hits], anchors[hits], whole[hits]
             begins = np.cumsum([0, *map(len, texts)])
             text = np.searchsorted(begins, starts, side="right") - 1
-            keys, bases = np.array(sources, np.int64).T
+            *keys, bases = np.array(sources, np.int64).T
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c) for c in (anchors, whole, keys[text], starts - begins[text] + bases[text], counts)],
-                names=["anchor", "run", "doc", "start", "suffixes"])
+                [pa.array(c) for c in (anchors, whole, *[k[text] for k in keys],
+                                       starts - begins[text] + bases[text], counts)],
+                names=["anchor", "run", *names, "start", "suffixes"])
 
-    return docs.mapInArrow(run, "anchor long, run long, doc long, start long, suffixes long")
+    return docs.mapInArrow(run, ", ".join(f"`{c}` long" for c in ["anchor", "run", *names, "start", "suffixes"]))
 
 
 def _anchor_filter(anchors: DataFrame, max_bits: int) -> np.ndarray:
@@ -153,21 +157,21 @@ def _anchor_filter(anchors: DataFrame, max_bits: int) -> np.ndarray:
     return found
 
 
-def _edge_texts(docs: DataFrame, length: int, wanted: np.ndarray) -> DataFrame:
+def _edge_texts(docs: DataFrame, length: int, anchor: int, wanted: np.ndarray) -> DataFrame:
     """(lead, anchor, run, text, copies) of the runs whose anchor is in the filter, each once per task."""
     shared = docs.sparkSession.sparkContext.broadcast(wanted)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = {}
         for _, texts in _chunks(batches, length):
-            starts, counts, places, anchors, whole = suffix_runs(texts, length)
+            starts, counts, places, anchors, whole = suffix_runs(texts, length, anchor)
             joined = b"".join(texts)
             for i in np.flatnonzero(_in_filter(anchors, shared.value)).tolist():
                 key = int(anchors[i]), int(whole[i])
                 if key in found:
                     found[key][2] += 1
                 else:
-                    found[key] = [joined[places[i]:places[i] + length // 3],
+                    found[key] = [joined[places[i]:places[i] + anchor],
                                   joined[starts[i]:starts[i] + counts[i] - 1 + length], 1]
         if found:
             keys, values = zip(*found), zip(*found.values())
@@ -241,22 +245,51 @@ def _repeats_at_edges(texts: DataFrame, length: int) -> DataFrame:
             .mapInArrow(sort, "anchor long, run long, first long, last long"))
 
 
-def _repeats_in_crowds(texts: DataFrame, length: int) -> DataFrame:
+def _repeats_in_crowds(texts: DataFrame, length: int, anchor: int, filter_bits: int, crowd: int) -> DataFrame:
     """The same as ``_repeats_at_edges``, for anchors with more run texts than one task should hold."""
-    suffix = F.substring("text", F.col("place") + 1, F.lit(length))
-    # Two hashes with different seeds: 128 bits tell the suffixes of any corpus apart.
-    suffixes = (texts.select("anchor", "run", "copies", "text", F.explode(
-                    F.sequence(F.lit(0), F.octet_length("text") - length)).alias("place"))
-                .select("anchor", "run", "copies", "place",
-                        F.xxhash64(suffix).alias("h1"), F.xxhash64(F.lit(1), suffix).alias("h2")))
-    repeated = suffixes.groupBy("h1", "h2").agg(F.sum("copies").alias("times")).where("times > 1")
-    places = suffixes.join(repeated, ["h1", "h2"], "left_semi").groupBy("anchor", "run").agg(
-        F.array_sort(F.collect_set("place")).alias("places"))
-    # Places that follow each other are equally far from their rank.
-    return (places.select("anchor", "run", F.posexplode("places").alias("rank", "place"))
-            .groupBy("anchor", "run", F.col("place") - F.col("rank"))
-            .agg(F.min("place").cast("long").alias("first"), F.max("place").cast("long").alias("last"))
-            .select("anchor", "run", "first", "last"))
+    texts = materialize(texts.groupBy("anchor", "run").agg(F.first("text").alias("text"), F.sum("copies").alias("copies")),
+                        "repeated-text")
+    key = [F.col("anchor").alias("around"), F.col("run").alias("inside")]
+    copied = texts.where("copies > 1").select(
+        *key, F.lit(0).cast("long").alias("first"), (F.octet_length("text") - length).cast("long").alias("last"))
+    found = copied.union(repeated_suffixes(
+        texts.select(*key, "text"), length, length - (length - anchor) // 4, filter_bits, crowd))
+    # Ranges that meet or overlap become one.
+    before = Window.partitionBy("around", "inside").orderBy("first", "last")
+    begins = F.col("first") > F.max("last").over(before.rowsBetween(Window.unboundedPreceding, -1)) + 1
+    return (found.withColumn("begins", F.coalesce(begins.cast("int"), F.lit(0)))
+            .withColumn("range", F.sum("begins").over(before.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy("around", "inside", "range").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+            .select(F.col("around").alias("anchor"), F.col("inside").alias("run"), "first", "last"))
+
+
+def repeated_suffixes(docs: DataFrame, length: int, anchor: int, filter_bits: int = 1 << 28,
+                      crowd: int = 1000) -> DataFrame:
+    """(keys, first, last): ranges of places in ``docs`` where a string starts that starts anywhere else too.
+
+    ``docs`` has columns of whole numbers that tell its rows apart, and then the ``text`` in bytes. Strings
+    have ``length`` bytes and are compared by way of anchors of ``anchor`` bytes. The ranges of a text can touch.
+    """
+    keys = docs.columns[:-1]
+    shared = materialize(
+        _runs(docs, length, anchor).groupBy("anchor")
+        .agg(F.count("*").alias("runs"), F.min("run").alias("run"), F.max("run").alias("other"))
+        .where("runs > 1").select("anchor", "run", (F.col("run") != F.col("other")).alias("mixed")), "repeated-text")
+    wanted = _anchor_filter(shared.where("mixed").select("anchor"), filter_bits)
+    around = materialize(_edge_texts(docs, length, anchor, wanted), "repeated-text")
+    # Written first, so that its size is known and the texts are only shuffled for a long list.
+    crowded = materialize(around.groupBy("anchor").count().where(F.col("count") > crowd).select("anchor"), "repeated-text")
+    edges = _repeats_at_edges(around.join(crowded, "anchor", "left_anti"), length)
+    if anchor < length and not crowded.isEmpty():
+        edges = edges.union(_repeats_in_crowds(
+            around.join(crowded, "anchor", "left_semi"), length, anchor, filter_bits, crowd))
+    # A run whose anchor always has the same text around it is repeated up to its last suffix.
+    repeats = shared.where("not mixed").select(
+        "anchor", "run", F.lit(0).cast("long").alias("first"), F.lit(None).cast("long").alias("last")).union(edges)
+    return (_runs(docs, length, anchor, _anchor_filter(shared.select("anchor"), filter_bits))
+            .join(repeats, ["anchor", "run"])
+            .select(*keys, (F.col("start") + F.col("first")).alias("first"),
+                    (F.col("start") + F.coalesce("last", F.col("suffixes") - 1)).alias("last")))
 
 
 def drop_repeated_text(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", length: int = 200,
@@ -279,25 +312,8 @@ def drop_repeated_text(docs: DataFrame, text: str = "text", doc_id: str = "doc_i
     key, spans = unused(docs, "document_key", "spans")
     rows = docs.withColumns({key: F.xxhash64(named(doc_id), text_or_empty(text)),
                              text: text_or_empty(text).cast("binary")})
-    texts = rows.select(key, text)
-    shared = materialize(
-        _runs(texts, length).groupBy("anchor")
-        .agg(F.count("*").alias("runs"), F.min("run").alias("run"), F.max("run").alias("other"))
-        .where("runs > 1").select("anchor", "run", (F.col("run") != F.col("other")).alias("mixed")), "repeated-text")
-    wanted = _anchor_filter(shared.where("mixed").select("anchor"), filter_bits)
-    around = materialize(_edge_texts(texts, length, wanted), "repeated-text")
-    # Written first, so that its size is known and the texts are only shuffled for a long list.
-    crowded = materialize(around.groupBy("anchor").count().where(F.col("count") > crowd).select("anchor"), "repeated-text")
-    edges = _repeats_at_edges(around.join(crowded, "anchor", "left_anti"), length).union(
-        _repeats_in_crowds(around.join(crowded, "anchor", "left_semi"), length))
-    # A run whose anchor always has the same text around it is repeated up to its last suffix.
-    repeats = shared.where("not mixed").select(
-        "anchor", "run", F.lit(0).cast("long").alias("first"), F.lit(None).cast("long").alias("last")).union(edges)
-    removed = (_runs(texts, length, _anchor_filter(shared.select("anchor"), filter_bits))
-               .join(repeats, ["anchor", "run"])
-               .select("doc", (F.col("start") + F.col("first")).alias("first"),
-                       (F.col("start") + F.coalesce("last", F.col("suffixes") - 1)).alias("last")))
-    removed = removed.groupBy(F.col("doc").alias(key)).agg(
+    removed = repeated_suffixes(rows.select(key, text), length, max(1, length // 3), filter_bits, crowd)
+    removed = removed.groupBy(key).agg(
         F.collect_list(F.struct("first", "last")).alias(spans))
 
     def prepare():

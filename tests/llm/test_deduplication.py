@@ -84,6 +84,18 @@ def test_repeated_text(spark, length, crowd):
     assert got == dict(enumerate(expected, 1))
 
 
+def test_a_passage_that_many_documents_quote_takes_no_row_for_each_suffix(spark):
+    dice = random.Random(5)
+    passage, *around = ("".join(dice.choices("abcdefgh", k=300)) for _ in range(41))
+    # Made-up texts that quote one passage between different words.
+    texts = [a + passage + a[::-1] for a in around]
+    kept = drop_repeated_text(table(spark, texts), crowd=3)
+    assert "Generate" not in kept._jdf.queryExecution().toString()
+    expected = without_repeats([t.encode() for t in texts], 200)
+    assert {r.doc_id: (bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in kept.collect()} == dict(
+        enumerate(expected, 1))
+
+
 def test_repeats_in_texts_longer_than_a_chunk(spark):
     dice = random.Random(3)
     passage = "".join(dice.choices("abcdefgh", k=300))

@@ -64,6 +64,10 @@ def test_repeats_are_collapsed_without_moving_whole_rows(spark):
     assert "userAgent" not in aggregate
 
 
+def test_songs_and_sessions_of_listeners_are_counted_without_copies_of_each_event(spark, sf001):
+    assert "Expand" not in plan_of(activity.user_listening_profile(spark, sf001))
+
+
 def test_only_the_first_rows_of_a_group_are_shuffled(spark):
     top = top_k_per_group(spark.range(9).selectExpr("id % 2 AS g", "id"), ["g"], ["id"], 2)
     plan = plan_of(top)

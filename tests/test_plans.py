@@ -68,6 +68,11 @@ def test_songs_and_sessions_of_listeners_are_counted_without_copies_of_each_even
     assert "Expand" not in plan_of(activity.user_listening_profile(spark, sf001))
 
 
+def test_plays_are_counted_where_their_repeats_are_collapsed(spark, sf001):
+    # One shuffle deals the plays and one the sums of each song.
+    assert plan_of(activity.top_songs(spark, sf001)).count("Exchange hashpartitioning") == 2
+
+
 def test_only_the_first_rows_of_a_group_are_shuffled(spark):
     top = top_k_per_group(spark.range(9).selectExpr("id % 2 AS g", "id"), ["g"], ["id"], 2)
     plan = plan_of(top)
